@@ -1,0 +1,16 @@
+"""DuckDB statements that state exactly what some named queries return.
+
+Each ``sql/<query>.sql`` file is a self-contained statement over the input
+tables registered as views under their table names, with the query's default
+parameters. The tests run them next to the Spark queries and compare."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def statements() -> dict[str, str]:
+    """Query name -> DuckDB SQL text."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
