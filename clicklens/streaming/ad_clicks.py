@@ -145,6 +145,15 @@ def read_click_stream(spark: SparkSession, data_dir: str, files_per_trigger: int
     return reader.parquet(data_dir.rstrip("/"))
 
 
+def read_click_folder(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A folder that receives Parquet files of queue messages, read as a
+    stream (each new file is picked up once)."""
+    reader = spark.readStream.schema(AD_CLICK_LOG)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    return reader.parquet(path)
+
+
 def streaming_clicks(messages: DataFrame) -> DataFrame:
     """Typed clicks of a stream with copies removed. The watermark bounds the
     de-duplication state: identities are kept for the allowed lateness."""
