@@ -23,17 +23,18 @@ def _col(c) -> Column:
 def strict_timestamp(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as a UTC time, else null.
 
-    The zone is fixed by the text ("Z" suffix) rather than the session, so the
-    same log line always names the same instant."""
+    The layout is checked first; the cast then rejects impossible values (30
+    February, hour 25). The zone is fixed by the text ("Z" suffix) rather than
+    the session, so the same log line always names the same instant. A cast
+    is several times cheaper per row than a pattern-driven parser."""
     c = _col(c)
-    parsed = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    return F.when(c.rlike(_TIME_SHAPE), parsed)
+    return F.when(c.rlike(_TIME_SHAPE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def strict_date(c) -> Column:
     """``yyyy-MM-dd`` read as a date, else null."""
     c = _col(c)
-    return F.when(c.rlike(_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_DATE_SHAPE), c.try_cast("date"))
 
 
 def strict_long(c) -> Column:
