@@ -52,17 +52,30 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints; sets one under the output root if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Shared folder for checkpoints: ``spark.checkpoint.dir`` as the cluster
+    names it, else the context's checkpoint folder; only when neither is set
+    is one made under the output root."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = f"{output_root(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return _strip(root)
 
 
+def materialize(df):
+    """Cut the lineage of a frame that several branches of one plan read.
+
+    Spark re-runs a shared sub-plan once per branch when the branches prune it
+    differently; for a frame built from the whole action log that means a
+    second scan and shuffle of the log. A reliable checkpoint writes the frame
+    once under :func:`checkpoint_root` (shared storage on a cluster, so it
+    survives the loss of executors) and every branch reads it back."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, used to keep the state of runs
     over different inputs apart (stream checkpoints, result tables)."""

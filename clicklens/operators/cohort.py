@@ -130,33 +130,36 @@ def default_task_id(tasks: DataFrame) -> int | None:
     return None if row["t"] is None else int(row["t"])
 
 
-# Row-level tests of one criterion. A null attribute or empty session list
-# fails an active criterion; matching is exact (case, spaces, Unicode form).
+# Row-level tests of one criterion. Each is a plain predicate that is null
+# when the attribute is null, so in a filter a null attribute fails an active
+# criterion, and equality and IN tests on user attributes reach the Parquet
+# scan of the user table as pushed filters. Matching is exact (case, spaces,
+# Unicode form).
 
 
 def age_check(start_age, end_age) -> Column | None:
     if start_age is None or end_age is None:
         return None
-    return F.coalesce(F.col("age").between(F.lit(int(start_age)), F.lit(int(end_age))), F.lit(False))
+    return F.col("age").between(F.lit(int(start_age)), F.lit(int(end_age)))
 
 
 def in_list_check(column: str, values) -> Column | None:
     if not values:
         return None
-    return F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+    return F.col(column).isin(list(values))
 
 
 def equals_check(column: str, value) -> Column | None:
     if value is None or value == "":
         return None
-    return F.coalesce(F.col(column) == F.lit(value), F.lit(False))
+    return F.col(column) == F.lit(value)
 
 
 def overlap_check(column: str, values, element_type: str) -> Column | None:
     if not values:
         return None
     wanted = F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
-    return F.coalesce(F.arrays_overlap(F.col(column), wanted), F.lit(False))
+    return F.arrays_overlap(F.col(column), wanted)
 
 
 def literal_checks(c: TaskCriteria) -> list[tuple[str, Column | None]]:
@@ -246,7 +249,8 @@ def rejection_reason(checks) -> Column:
     for name, check in checks:
         if check is None:
             continue
-        reason = F.when(~check, F.lit(name)) if reason is None else reason.when(~check, F.lit(name))
+        failed = ~F.coalesce(check, F.lit(False))
+        reason = F.when(failed, F.lit(name)) if reason is None else reason.when(failed, F.lit(name))
     return F.lit("passed") if reason is None else reason.otherwise(F.lit("passed"))
 
 

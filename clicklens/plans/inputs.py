@@ -14,7 +14,7 @@ from clicklens.operators.actions import (
     prefilter_filing_dates,
     quarantined_actions,
 )
-from clicklens.operators.cohort import TaskCriteria, default_task_id, load_criteria, task_parameters
+from clicklens.operators.cohort import TaskCriteria, load_criteria, task_parameters
 from clicklens.operators.sessions import session_profiles, session_rollup
 from clicklens.sources.tables import read_table
 
@@ -68,9 +68,9 @@ class ShopData:
         """Criteria of ``task_id``, or of the smallest valid task by default;
         None when there is no such task or it is invalid."""
         if task_id is None:
-            task_id = default_task_id(self.tasks())
-            if task_id is None:
-                return None
+            # One small job: the first task (by id) whose parameters decode.
+            rows = self.task_parameters().where("valid").orderBy("task_id").limit(1).collect()
+            return TaskCriteria.from_row(rows[0]) if rows else None
         crit = load_criteria(self.tasks(), task_id)
         if crit is None or not crit.valid:
             return None

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.config import checkpoint_root, output_root, prepare_session, source_tag
+from clicklens.config import checkpoint_root, materialize, output_root, prepare_session, source_tag
 from clicklens.operators import actions as act
 from clicklens.operators import categories as cat
 from clicklens.operators import cohort as coh
@@ -191,7 +191,7 @@ def session_stat_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _data(spark, data_dir)
     crit = data.criteria()
-    cohort = task_cohort(data, crit).drop("task_id")
+    cohort = materialize(task_cohort(data, crit).drop("task_id"))
     sample = sampling.stratified_session_sample(cohort, SAMPLE_BUDGET, SAMPLE_SEED)
     return sample.select(F.lit(crit.task_id if crit else None).cast("bigint").alias("task_id"), "*")
 
@@ -231,14 +231,20 @@ def sample_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_quotas(_data(spark, data_dir).profiles(), SAMPLE_BUDGET)
 
 
+def _sample_of_profiles(data: ShopData) -> DataFrame:
+    """The stratified sample over all profiles. The profiles feed both the
+    quotas and the draw, so they are checkpointed once instead of rolling the
+    log up twice."""
+    return sampling.stratified_session_sample(materialize(data.profiles()), SAMPLE_BUDGET, SAMPLE_SEED)
+
+
 def stratified_session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.stratified_session_sample(_data(spark, data_dir).profiles(), SAMPLE_BUDGET, SAMPLE_SEED)
+    return _sample_of_profiles(_data(spark, data_dir))
 
 
 def sampled_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _data(spark, data_dir)
-    sample = sampling.stratified_session_sample(data.profiles(), SAMPLE_BUDGET, SAMPLE_SEED)
-    return sampling.sampled_session_actions(data.actions(), sample, SAMPLE_BUDGET)
+    return sampling.sampled_session_actions(data.actions(), _sample_of_profiles(data), SAMPLE_BUDGET)
 
 
 def session_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:

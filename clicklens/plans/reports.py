@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.config import materialize
 from clicklens.functions.buckets import step_count_columns, visit_count_columns
 from clicklens.operators.actions import date_range_condition
 from clicklens.operators.categories import category_action_counts, top_categories
@@ -53,7 +54,7 @@ def task_session_report(data: ShopData, crit: TaskCriteria) -> DataFrame:
 def task_sample(data: ShopData, crit: TaskCriteria, budget: int, seed: int) -> DataFrame:
     """Stratified sample of the profiles in the task's dates (the other cohort
     criteria are not applied)."""
-    return stratified_session_sample(task_profiles(data, crit), budget, seed)
+    return stratified_session_sample(materialize(task_profiles(data, crit)), budget, seed)
 
 
 def task_top_categories(data: ShopData, crit: TaskCriteria, k: int = 10) -> DataFrame:
@@ -86,12 +87,13 @@ def all_task_session_reports(data: ShopData, task_type: str = "session") -> tupl
     )
 
     ranges = valid.select("range_key", "start_date", "end_date").distinct()
-    actions = data.actions()
-    days = actions.select(F.col("date").alias("day")).distinct()
+    # The day partials feed both the list of filing days and the per-range
+    # merge; checkpointing them keeps the log to one scan and one shuffle.
+    partials = materialize(session_day_partials(data.actions()))
+    days = partials.select(F.col("date").alias("day")).distinct()
     range_days = ranges.join(days, date_range_condition(F.col("day"), F.col("start_date"), F.col("end_date"))).select(
         "range_key", "day"
     )
-    partials = session_day_partials(actions)
     in_range = partials.join(range_days, partials["date"].eqNullSafe(range_days["day"])).drop("day", "date")
     sessions = merge_session_partials(in_range, ["range_key", "session_id"])
     attrs = data.users().select("user_id", "age", "professional", "city", "sex")
