@@ -116,9 +116,13 @@ def sliding_click_counts(clicks: DataFrame) -> DataFrame:
     return _window_counts(clicks, F.window("event_time", WINDOW, SLIDE))
 
 
-def unique_users_per_ad(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
+def unique_users_per_ad(clicks: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per hour window and ad: exact clicks and a HyperLogLog++ estimate of
-    distinct users (fixed-size sketches merged across tasks)."""
+    distinct users (fixed-size sketches merged across tasks).
+
+    A relative standard deviation of 2% keeps 95% of estimates within about
+    4% while each group's sketch stays at 4,096 registers; small groups are
+    counted almost exactly by the sketch's linear-counting range."""
     return (
         clicks.groupBy(F.window("event_time", WINDOW).alias("w"), "ad_id")
         .agg(F.count(F.lit(1)).alias("clicks"), F.approx_count_distinct("user_id", rsd).alias("users"))

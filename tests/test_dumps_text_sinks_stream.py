@@ -179,3 +179,47 @@ def test_stream_restart_matches_batch_counts(spark, scratch):
         assert 0 < n <= batch[key]
     assert sum(streamed.values()) == sum(batch.values())
     assert spark.read.parquet(where_all.quarantine).count() == 5
+
+
+def test_unique_user_estimates_stay_within_bounds(spark):
+    import random
+
+    rng = random.Random(5)
+    base = int(dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = []
+    for i in range(20000):
+        ad = rng.choice([1, 2, 3, 17, 17, 17])
+        user = rng.randrange(0, 5000 if ad == 17 else 300)
+        rows.append((i % 4, i, dt.datetime(2025, 3, 1), f"{base + rng.randrange(0, 7200000)} P C {user} {ad}"))
+    msgs = b.click_messages(spark, rows)
+    clicks = ad_clicks.distinct_clicks(msgs)
+    est = {(r.window_start, r.ad_id): (r.clicks, r.users) for r in ad_clicks.unique_users_per_ad(clicks).collect()}
+    exact = {
+        (r.w.start, r.ad_id): r.n
+        for r in clicks.groupBy(F.window("event_time", "1 hour").alias("w"), "ad_id")
+        .agg(F.countDistinct("user_id").alias("n"))
+        .collect()
+    }
+    assert set(est) == set(exact)
+    close = 0
+    for key, n in exact.items():
+        users = est[key][1]
+        assert abs(users - n) <= max(0.10 * n, 2)
+        close += abs(users - n) <= max(0.05 * n, 1)
+    assert close >= 0.95 * len(exact)
+
+
+def test_every_named_query_runs_on_odd_rows(spark, odd_dir):
+    import inspect
+
+    from clicklens.plans import queries
+
+    names = [
+        n for n, f in vars(queries).items()
+        if inspect.isfunction(f) and f.__module__ == queries.__name__ and not n.startswith("_")
+        and list(inspect.signature(f).parameters) == ["spark", "data_dir"]
+    ]
+    assert len(names) >= 60
+    for name in names:
+        df = getattr(queries, name)(spark, odd_dir)
+        assert df.count() >= 0, name

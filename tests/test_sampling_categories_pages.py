@@ -127,8 +127,10 @@ def test_page_conversion_matches_brute_force_across_hour_slices(spark, seed):
         ],
     )
     flow = [1, 2, 3, 4, 1]
-    got = sorted(tuple(r) for r in pages.page_conversion(act.normalize_actions(raw), flow).collect())
-    assert got == _brute_force_conversion(rows, flow)
+    expected = _brute_force_conversion(rows, flow)
+    for slice_seconds in (60, 3600, 86400):
+        got = sorted(tuple(r) for r in pages.page_conversion(act.normalize_actions(raw), flow, slice_seconds).collect())
+        assert got == expected
 
 
 def test_page_conversion_needs_two_pages(spark):
