@@ -16,7 +16,7 @@ from clicklens.operators.actions import (
 )
 from clicklens.operators.cohort import TaskCriteria, load_criteria, task_parameters
 from clicklens.operators.sessions import session_profiles, session_rollup
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, read_typed_actions
 
 
 class TaskError(ValueError):
@@ -26,10 +26,15 @@ class TaskError(ValueError):
 
 @dataclass
 class ShopData:
-    """The tables of one data folder."""
+    """The tables of one data folder.
+
+    With ``typed_actions`` (the folder the ingest job wrote), valid actions
+    are read from that date-partitioned table instead of being parsed from the
+    raw log on every run."""
 
     spark: SparkSession
     data_dir: str
+    typed_actions: str | None = None
 
     def __post_init__(self):
         prepare_session(self.spark)
@@ -44,6 +49,8 @@ class ShopData:
 
     def actions(self, start=None, end=None) -> DataFrame:
         """Valid actions, optionally restricted to filing days in a range."""
+        if self.typed_actions:
+            return actions_in_date_range(read_typed_actions(self.spark, self.typed_actions), start, end)
         return actions_in_date_range(normalize_actions(self.raw_actions(start, end)), start, end)
 
     def quarantine(self, start=None, end=None) -> DataFrame:

@@ -25,14 +25,13 @@ from clicklens.plans.reports import (
     task_session_report,
     task_top_categories,
 )
-from clicklens.schemas import ACTION_COLUMNS
 from clicklens.sinks.tables import (
     read_task_rows,
     replace_task_partitions,
     replace_task_rows,
     table_location,
 )
-from clicklens.sources.tables import scan_text
+from clicklens.sources.tables import read_typed_actions, scan_text
 
 SESSION_AGGREGATE_STAT = "session_aggregate_stat"
 SESSION_RANDOM_EXTRACT = "session_random_extract"
@@ -56,7 +55,10 @@ def _store_task(df: DataFrame, root: str, table: str, task_id: int) -> DataFrame
 
 
 def _quarantine_for_task(data: ShopData, root: str, crit) -> None:
-    """Invalid rows among those the task's job read, stored per task."""
+    """Invalid rows among those the task's job read, stored per task. Jobs
+    that read the typed table rely on the ingest job's quarantine instead."""
+    if data.typed_actions:
+        return
     bad = data.quarantine(crit.start_date, crit.end_date)
     replace_task_rows(bad, root, ACTION_QUARANTINE, crit.task_id)
 
@@ -77,29 +79,26 @@ def action_log_ingest_job(spark: SparkSession, data_dir: str, out_root: str | No
         table_location(root, TYPED_ACTIONS)
     )
     quarantined_actions(raw).write.mode("overwrite").parquet(table_location(root, ACTION_QUARANTINE + "_all"))
-    return read_typed_actions(spark, root)
+    return read_typed_actions(spark, table_location(root, TYPED_ACTIONS))
 
 
-def read_typed_actions(spark: SparkSession, root: str) -> DataFrame:
-    """The typed action table written by :func:`action_log_ingest_job`;
-    filters on ``date`` prune partitions."""
-    stored = spark.read.parquet(table_location(root, TYPED_ACTIONS))
-    return stored.select(*[F.col(c) for c in ACTION_COLUMNS]).withColumn("date", F.col("date").cast("date"))
-
-
-def session_aggregate_job(spark: SparkSession, data_dir: str, task_id: int, out_root: str | None = None) -> DataFrame:
+def session_aggregate_job(
+    spark: SparkSession, data_dir: str, task_id: int, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
     """Session report of one task, stored in ``session_aggregate_stat``."""
-    data = ShopData(spark, data_dir)
+    data = ShopData(spark, data_dir, typed_actions)
     crit = data.require_criteria(task_id)
     root = _root(spark, out_root)
     _quarantine_for_task(data, root, crit)
     return _store_task(task_session_report(data, crit), root, SESSION_AGGREGATE_STAT, crit.task_id)
 
 
-def session_stats_all_tasks(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def session_stats_all_tasks(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
     """Session reports of every session-type task in one run; tasks with
     invalid parameters are listed in ``rejected_tasks``."""
-    data = ShopData(spark, data_dir)
+    data = ShopData(spark, data_dir, typed_actions)
     root = _root(spark, out_root)
     reports, rejected = all_task_session_reports(data)
     rejected.write.mode("overwrite").parquet(table_location(root, REJECTED_TASKS))
@@ -117,13 +116,14 @@ def session_random_extract_job(
     budget: int = 100,
     seed: int = 42,
     out_root: str | None = None,
+    typed_actions: str | None = None,
 ) -> DataFrame:
     """Stratified sample of a task's date range, stored with the sampled
     sessions' actions.
 
     The sample is written first and read back for the detail join, so the
     roll-up behind it runs once and the join reads a small stored table."""
-    data = ShopData(spark, data_dir)
+    data = ShopData(spark, data_dir, typed_actions)
     crit = data.require_criteria(task_id)
     root = _root(spark, out_root)
     sample_rows = session_sample_rows(task_sample(data, crit, budget, seed), crit.task_id)
@@ -137,18 +137,22 @@ def session_random_extract_job(
     return stored
 
 
-def top_category_job(spark: SparkSession, data_dir: str, task_id: int, out_root: str | None = None) -> DataFrame:
+def top_category_job(
+    spark: SparkSession, data_dir: str, task_id: int, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
     """Top ten categories of a task's cohort, stored in ``top_category``."""
-    data = ShopData(spark, data_dir)
+    data = ShopData(spark, data_dir, typed_actions)
     crit = data.require_criteria(task_id)
     root = _root(spark, out_root)
     return _store_task(task_top_categories(data, crit, 10), root, TOP_CATEGORY, crit.task_id)
 
 
-def page_conversion_job(spark: SparkSession, data_dir: str, task_id: int, out_root: str | None = None) -> DataFrame:
+def page_conversion_job(
+    spark: SparkSession, data_dir: str, task_id: int, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
     """One-step conversion along a task's target page flow over its dates,
     stored in ``page_conversion_rate``."""
-    data = ShopData(spark, data_dir)
+    data = ShopData(spark, data_dir, typed_actions)
     crit = data.require_criteria(task_id)
     if not crit.target_page_flow or len(crit.target_page_flow) < 2:
         raise TaskError(f"task {task_id} has no target page flow of two or more pages")

@@ -106,6 +106,25 @@ ACTION_COLUMNS = [
     "city_id",
 ]
 
+# The typed action table (valid actions), as the ingest job stores it.
+TYPED_ACTIONS = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("session_id", T.StringType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("action_time", T.TimestampType()),
+        T.StructField("search_keyword", T.StringType()),
+        T.StructField("click_category_id", T.LongType()),
+        T.StructField("click_product_id", T.LongType()),
+        T.StructField("order_category_ids", T.ArrayType(T.LongType())),
+        T.StructField("order_product_ids", T.ArrayType(T.LongType())),
+        T.StructField("pay_category_ids", T.ArrayType(T.LongType())),
+        T.StructField("pay_product_ids", T.ArrayType(T.LongType())),
+        T.StructField("city_id", T.LongType()),
+    ]
+)
+
 ID_LIST_COLUMNS = [
     "order_category_ids",
     "order_product_ids",

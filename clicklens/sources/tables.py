@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.schemas import TABLE_SCHEMAS
+from clicklens.schemas import ACTION_COLUMNS, TABLE_SCHEMAS, TYPED_ACTIONS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_typed_actions(spark: SparkSession, path: str) -> DataFrame:
+    """The typed action table written by the ingest job: Parquet partitioned
+    by filing ``date`` (null dates in the default partition). Filters on
+    ``date`` prune whole partitions, so a date-bounded job reads only its
+    days and never re-parses the raw log."""
+    return spark.read.schema(TYPED_ACTIONS).parquet(path).select(*ACTION_COLUMNS)
+
+
 def _scan_and_register(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     df = read_table(spark, data_dir, name)
     df.createOrReplaceTempView(name)
