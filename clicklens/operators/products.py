@@ -12,5 +12,9 @@ def product_status(products: DataFrame) -> DataFrame:
     ``from_json`` with an ``int`` field accepts only a JSON integer under the
     exact key; a quoted number, a float, JSON null, another key case,
     malformed or truncated text all give null."""
+    text = F.trim(F.col("extend_info"))
+    # The JSON reader stops after the first complete value, so text that goes
+    # on after the closing brace is rejected here.
+    whole_object = text.startswith("{") & text.endswith("}")
     parsed = F.from_json(F.col("extend_info"), "product_status int")
-    return products.select("product_id", parsed.getField("product_status").alias("product_status"))
+    return products.select("product_id", F.when(whole_object, parsed.getField("product_status")).alias("product_status"))

@@ -409,7 +409,11 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_locations(spark: SparkSession, data_dir: str, name: str) -> ad_clicks.StreamLocations:
-    tag = source_tag(data_dir)
+    """Result, quarantine and checkpoint folders of a stream over one input
+    folder. They carry the stream's state version, so a changed stateful plan
+    starts fresh instead of resuming from state it cannot read, and its change
+    log never mixes with an older one."""
+    tag = f"v{ad_clicks.STATE_VERSION}/{source_tag(data_dir)}"
     root = f"{output_root(spark)}/{name}/{tag}"
     return ad_clicks.StreamLocations(
         results=f"{root}/results",

@@ -33,6 +33,9 @@ WINDOW = "1 hour"
 LATENESS = "10 minutes"
 SLIDE = "10 minutes"
 KEY_COLUMNS = ["window_start", "province", "city", "ad_id"]
+# Version of the stateful plans below; change it whenever their state layout
+# changes, so that new runs use new checkpoint and result folders.
+STATE_VERSION = 1
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, province string, city string, ad_id bigint, clicks bigint"
 
 

@@ -68,11 +68,12 @@ def test_product_status_only_takes_integer_under_exact_key(spark):
     df = spark.createDataFrame(
         [(1, '{"product_status": 1}'), (2, '{"product_status": "1"}'), (3, '{"PRODUCT_STATUS": 1}'),
          (4, '{"product_status": 1'), (5, "{}"), (6, '{"product_status": null}'), (7, None),
-         (8, '{"product_status": 0, "color": "teal", "tags": ["a"]}'), (9, '{"product_status": 1.5}')],
+         (8, '{"product_status": 0, "color": "teal", "tags": ["a"]}'), (9, '{"product_status": 1.5}'),
+         (10, '{"product_status": 1} tail')],
         "product_id long, extend_info string",
     )
     got = {r.product_id: r.product_status for r in product_status(df).collect()}
-    assert got == {1: 1, 2: None, 3: None, 4: None, 5: None, 6: None, 7: None, 8: 0, 9: None}
+    assert got == {1: 1, 2: None, 3: None, 4: None, 5: None, 6: None, 7: None, 8: 0, 9: None, 10: None}
 
 
 def test_lines_and_words(spark):
@@ -223,3 +224,31 @@ def test_every_named_query_runs_on_odd_rows(spark, odd_dir):
     for name in names:
         df = getattr(queries, name)(spark, odd_dir)
         assert df.count() >= 0, name
+
+
+def test_packed_round_trip_over_real_profiles(spark, small_dir):
+    from clicklens.plans import queries
+
+    written = queries.write_packed_sessions(spark, small_dir)
+    lines = written.select("value")
+    back = {r.line_id: r for r in parse_packed_sessions(lines).collect()}
+    profiles = queries.session_profiles(spark, small_dir).collect()
+    assert written.count() == len(profiles) == len(back)
+
+    def readable(text):
+        return text not in (None, "") and "|" not in text and "=" not in text
+
+    for p in profiles:
+        r = back[p.session_id]
+        assert r.session_id == p.session_id
+        assert (r.visit_length, r.step_length, r.start_time) == (p.visit_length, p.step_length, p.start_time)
+        assert r.click_category_ids == (p.click_category_ids or None)
+        if all(readable(k) and "," not in k for k in p.search_keywords):
+            assert r.search_keywords == (p.search_keywords or None)
+        for field in ("professional", "city", "sex"):
+            value = getattr(p, field)
+            if readable(value):
+                assert getattr(r, field) == value
+            elif value in (None, ""):
+                assert getattr(r, field) is None
+        assert r.age == p.age
