@@ -252,3 +252,66 @@ def test_packed_round_trip_over_real_profiles(spark, small_dir):
             elif value in (None, ""):
                 assert getattr(r, field) is None
         assert r.age == p.age
+
+
+def _late_bounds(rows, window_starts):
+    """Per key: (non-late clicks, all clicks) by the lateness rule: a click is
+    late when its event time is more than 10 minutes before the largest event
+    time among clicks ingested strictly earlier."""
+    lo: dict = {}
+    hi: dict = {}
+    for p, o, ingest, value in rows:
+        ms, prov, city, _, ad = value.split(" ")
+        event = dt.datetime.fromtimestamp(int(ms) / 1000, dt.timezone.utc).replace(tzinfo=None)
+        earlier = [
+            dt.datetime.fromtimestamp(int(v.split(" ")[0]) / 1000, dt.timezone.utc).replace(tzinfo=None)
+            for _, _, i2, v in rows
+            if i2 < ingest
+        ]
+        late = bool(earlier) and event < max(earlier) - dt.timedelta(minutes=10)
+        for start in window_starts(event):
+            key = (start, prov, city, int(ad))
+            hi[key] = hi.get(key, 0) + 1
+            lo[key] = lo.get(key, 0) + (0 if late else 1)
+    return lo, hi
+
+
+@pytest.mark.parametrize("sliding", [False, True])
+def test_streamed_counts_stay_within_lateness_bounds(spark, scratch, sliding):
+    t0 = dt.datetime(2025, 3, 1, 10, 0, 0)
+
+    def ms(t):
+        return int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    rows = []
+    for i in range(40):
+        ingest = t0 + dt.timedelta(minutes=3 * i)
+        event = ingest - dt.timedelta(seconds=5)
+        if i in (20, 33):
+            event = ingest - dt.timedelta(hours=2)  # delivered two hours late
+        rows.append((i % 3, i, ingest, f"{ms(event)} P{i % 2} C{i % 2} {100 + i} {i % 4}"))
+    msgs = b.click_messages(spark, rows)
+    tag = "sliding" if sliding else "tumbling"
+    inbox = f"{scratch}/late-{tag}"
+    where = ad_clicks.StreamLocations(f"{scratch}/late-res-{tag}", f"{scratch}/late-bad-{tag}", f"{scratch}/late-ck-{tag}")
+    ordered = sorted(rows, key=lambda r: r[2])
+    for i in range(0, len(ordered), 8):
+        b.click_messages(spark, ordered[i:i + 8]).coalesce(1).write.mode("overwrite").parquet(f"{inbox}/f{i:03d}")
+    stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(f"{inbox}/*")
+    result = ad_clicks.run_click_counts(spark, stream, where, sliding=sliding)
+
+    def tumbling(e):
+        return [e.replace(minute=0, second=0, microsecond=0)]
+
+    def sliding_starts(e):
+        base = e.replace(minute=(e.minute // 10) * 10, second=0, microsecond=0)
+        return [base - dt.timedelta(minutes=10 * k) for k in range(6)]
+
+    lo, hi = _late_bounds(rows, sliding_starts if sliding else tumbling)
+    got = {(r.window_start, r.province, r.city, r.ad_id): r.clicks for r in result.collect()}
+    assert set(got) <= set(hi)
+    for key, n in hi.items():
+        if lo[key] > 0:
+            assert key in got
+        if key in got:
+            assert lo[key] <= got[key] <= n, key
