@@ -124,12 +124,6 @@ def load_criteria(tasks: DataFrame, task_id: int) -> TaskCriteria | None:
     return TaskCriteria.from_row(rows[0])
 
 
-def default_task_id(tasks: DataFrame) -> int | None:
-    """Smallest task id whose parameters decode."""
-    row = task_parameters(tasks).where("valid").agg(F.min("task_id").alias("t")).collect()[0]
-    return None if row["t"] is None else int(row["t"])
-
-
 # Row-level tests of one criterion. Each is a plain predicate that is null
 # when the attribute is null, so in a filter a null attribute fails an active
 # criterion, and equality and IN tests on user attributes reach the Parquet

@@ -170,19 +170,5 @@ STEP_BUCKETS = [
     ("60", 61, None),
 ]
 
-# The criteria keys a task's parameters may carry, in decoding order.
-TASK_PARAM_KEYS = [
-    "startDate",
-    "endDate",
-    "startAge",
-    "endAge",
-    "professionals",
-    "cities",
-    "sex",
-    "keywords",
-    "categoryIds",
-    "targetPageFlow",
-]
-
 # Cohort criteria in the order a session is tested against them.
 REJECTION_REASONS = ["age", "professional", "city", "sex", "keyword", "category", "passed"]
