@@ -6,10 +6,11 @@ copies are identical rows and are dropped. Malformed messages are set aside
 with their raw text.
 
 Streaming counts use event-time windows with a ten-minute watermark. Results
-are written in update mode through ``foreachBatch`` into a change log
-partitioned by batch id: replaying a batch after a failure rewrites exactly
-that batch's partition, so restarts neither lose nor double-count clicks. The
-current result is the latest value per key in the change log.
+are emitted in update mode (absolute counts of the keys a batch changed) and
+merged through ``foreachBatch`` into a result table partitioned by day, so the
+table is current after every batch; replaying a batch after a failure writes
+the same values again, and restarts resume from the checkpoint, so clicks are
+neither lost nor double counted.
 
 Every function that parses takes any DataFrame with the queue columns
 (``value, kafka_partition, msg_offset, ingest_time``), batch or streaming, so
@@ -20,11 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.config import prepare_session
+from clicklens.config import materialize, prepare_session
 from clicklens.schemas import AD_CLICK_LOG
 from clicklens.sources.tables import read_table
 
@@ -35,7 +37,7 @@ SLIDE = "10 minutes"
 KEY_COLUMNS = ["window_start", "province", "city", "ad_id"]
 # Version of the stateful plans below; change it whenever their state layout
 # changes, so that new runs use new checkpoint and result folders.
-STATE_VERSION = 1
+STATE_VERSION = 2
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, province string, city string, ad_id bigint, clicks bigint"
 
 
@@ -173,7 +175,7 @@ def streaming_clicks(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StreamLocations:
-    """Where a streaming job keeps its result change log, its quarantine and
+    """Where a streaming job keeps its result table, its quarantine and
     its checkpoints."""
 
     results: str
@@ -181,15 +183,49 @@ class StreamLocations:
     checkpoints: str
 
 
-def _change_log_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
+def _stored_counts(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored result table, or None before its first write."""
+    try:
+        return spark.read.schema(COUNT_SCHEMA + ", day date").parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
+def merge_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
+    """Merge a batch of absolute counts into the result table.
+
+    The table is partitioned by the UTC day of ``window_start``. Only the days
+    present in the batch are read, merged (an updated key takes its new count,
+    other keys keep theirs) and replaced with dynamic partition overwrite, so
+    a batch costs the size of the days it touches, not of the whole table.
+    Counts are absolute, so replaying a batch after a failure writes the same
+    values again. The merged rows are checkpointed before the overwrite, which
+    cuts their lineage from the files being replaced."""
+    staged = updates.withColumn("day", F.to_date("window_start"))
+    days = [r.day for r in staged.select("day").distinct().collect()]
+    if not days:
+        return
+    merged = staged
+    stored = _stored_counts(spark, path)
+    if stored is not None:
+        current = (
+            stored.where(F.col("day").isin(days))
+            .join(staged.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
         )
+        merged = materialize(current.unionByName(staged))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
+def _result_writer(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_counts(batch.sparkSession, batch, path)
 
     return write
 
@@ -203,7 +239,7 @@ def start_click_counts(
     counts = sliding_click_counts(clicks) if sliding else hourly_click_counts(clicks)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_change_log_writer(where.results))
+        .foreachBatch(_result_writer(where.results))
         .option("checkpointLocation", f"{where.checkpoints}/counts")
     )
     bad = (
@@ -220,19 +256,11 @@ def start_click_counts(
 
 
 def current_counts(spark: SparkSession, results: str) -> DataFrame:
-    """The result table: for each key, the count of the latest batch that
-    updated it."""
-    log = spark.read.schema(COUNT_SCHEMA + ", batch_id bigint").parquet(results)
-    return log.groupBy(*KEY_COLUMNS).agg(
-        F.max_by(F.struct("window_end", "clicks"), F.col("batch_id")).alias("_v")
-    ).select(
-        "window_start",
-        F.col("_v.window_end").alias("window_end"),
-        "province",
-        "city",
-        "ad_id",
-        F.col("_v.clicks").alias("clicks"),
-    )
+    """The result table as it stands (empty before any click was counted)."""
+    stored = _stored_counts(spark, results)
+    if stored is None:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return stored.select("window_start", "window_end", "province", "city", "ad_id", "clicks")
 
 
 def run_click_counts(
