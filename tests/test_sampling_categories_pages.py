@@ -137,3 +137,17 @@ def test_page_conversion_needs_two_pages(spark):
     acts = act.normalize_actions(b.actions(spark, [{"session_id": "a", "user_id": 1, "action_time": "2025-03-01 10:00:00"}]))
     with pytest.raises(ValueError):
         pages.page_conversion(acts, [1])
+
+
+def test_distributed_rank_is_consecutive_and_follows_the_order(spark):
+    import random
+
+    from clicklens.functions.ranking import ranked
+
+    rng = random.Random(3)
+    rows = [(i, rng.randrange(0, 5), rng.randrange(0, 3)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, a long, b long")
+    order = [F.col("a").desc(), F.col("b").desc(), F.col("id").asc()]
+    got = sorted((r["rank"], r.id) for r in ranked(df, order, partitions=7).collect())
+    expected = [(i + 1, row[0]) for i, row in enumerate(sorted(rows, key=lambda r: (-r[1], -r[2], r[0])))]
+    assert got == expected
