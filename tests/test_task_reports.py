@@ -9,7 +9,7 @@ import pytest
 
 from clicklens.operators.cohort import cohort_rejections
 from clicklens.plans.inputs import ShopData
-from clicklens.plans.reference_sql import VALID_ACTIONS
+from clicklens.plans.duckdb_statements import VALID_ACTIONS
 from clicklens.plans.reports import task_cohort, task_profiles, task_session_report
 from clicklens.schemas import REJECTION_REASONS, STEP_BUCKETS, VISIT_BUCKETS
 
