@@ -31,6 +31,26 @@ SESSION_SETTINGS = {
 }
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 200_000) -> dict[str, str]:
+    """Partition sizing for an input of ``input_bytes`` (the action log's
+    stored size).
+
+    Adaptive execution only merges shuffle partitions, never splits them, so
+    the initial count must be large enough that each partition of the
+    largest shuffle (the log keyed by session) fits comfortably in a task:
+    about one partition per ``partition_bytes`` of input, which AQE then
+    coalesces where a shuffle turns out smaller. File splits get the same
+    target size."""
+    partitions = max(1, min(max_partitions, -(-int(input_bytes) // int(partition_bytes))))
+    size = f"{int(partition_bytes)}b"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+    }
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings every plan in this package relies on."""
     for key, value in SESSION_SETTINGS.items():

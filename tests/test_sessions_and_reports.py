@@ -237,3 +237,15 @@ def test_recency_and_calendar_keys(spark):
     assert keys["b"].time_of_day == "23:59:50" and keys["b"].date_key_day == dt.date(2025, 3, 14)
     recent = {r.session_id: r.slice for r in act.recent_actions(acts, "2025-03-16").collect()}
     assert recent == {"a": "today"}
+
+
+def test_scale_settings_size_partitions_from_input():
+    from clicklens.config import scale_settings
+
+    small = scale_settings(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "1"
+    big = scale_settings(100 << 40)
+    assert big["spark.sql.shuffle.partitions"] == "200000"
+    mid = scale_settings(1 << 40)
+    assert mid["spark.sql.shuffle.partitions"] == "4096"
+    assert mid["spark.sql.files.maxPartitionBytes"] == str(256 << 20) + "b"
