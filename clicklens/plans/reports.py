@@ -4,11 +4,11 @@ once. These are lazy DataFrames; :mod:`clicklens.plans.jobs` stores them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.config import materialize
-from clicklens.functions.buckets import step_count_columns, visit_count_columns
+from clicklens.functions.buckets import in_bucket
 from clicklens.operators.actions import date_range_condition
 from clicklens.operators.categories import category_action_counts, top_categories
 from clicklens.operators.cohort import (
@@ -23,7 +23,7 @@ from clicklens.operators.sampling import stratified_session_sample
 from clicklens.operators.sessions import merge_session_partials, session_day_partials
 from clicklens.operators.stats import ratios_from_counters, session_stat_ratios
 from clicklens.plans.inputs import ShopData
-from clicklens.schemas import PROFILE_COLUMNS
+from clicklens.schemas import PROFILE_COLUMNS, STEP_BUCKETS, VISIT_BUCKETS
 
 
 def task_profiles(data: ShopData, crit: TaskCriteria) -> DataFrame:
@@ -67,6 +67,37 @@ def task_page_conversion(data: ShopData, crit: TaskCriteria) -> DataFrame:
     return conv.select(F.lit(crit.task_id).cast("bigint").alias("task_id"), "*")
 
 
+def _bucket_index(value, buckets):
+    """Index of the bucket holding ``value``, or null when it is in none."""
+    expr = None
+    for i, (_, lo, hi) in enumerate(buckets):
+        cond = in_bucket(value, lo, hi)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return expr
+
+
+def _task_counters(tested: DataFrame, weight) -> DataFrame:
+    """Session total and bucket counts per task from rows carrying bucket
+    indexes ``_vb``/``_sb`` and a session weight."""
+    aggs = [F.sum(weight).alias("session_count")]
+    aggs += [
+        F.sum(F.when(F.col("_vb") == F.lit(i), weight).otherwise(F.lit(0))).alias(f"visit_length_{label}_count")
+        for i, (label, _, _) in enumerate(VISIT_BUCKETS)
+    ]
+    aggs += [
+        F.sum(F.when(F.col("_sb") == F.lit(i), weight).otherwise(F.lit(0))).alias(f"step_length_{label}_count")
+        for i, (label, _, _) in enumerate(STEP_BUCKETS)
+    ]
+    return tested.groupBy("task_id").agg(*aggs)
+
+
+def _passing(checks) -> Column:
+    cond = F.lit(True)
+    for _, check in checks:
+        cond = cond & check
+    return cond
+
+
 def all_task_session_reports(data: ShopData, task_type: str = "session") -> tuple[DataFrame, DataFrame]:
     """Session reports of every task of a type, in one plan.
 
@@ -74,16 +105,29 @@ def all_task_session_reports(data: ShopData, task_type: str = "session") -> tupl
     sessions: actions are rolled up once per (session, filing day), each
     distinct range collects the days it covers (a join of two small tables:
     distinct ranges x distinct filing days), and the day partials are merged
-    per (range, session). Profiles are then joined to the tasks of their range
-    and every task's criteria are evaluated as column expressions, so the
-    whole report is a fixed number of shuffles however many tasks there are.
+    per (range, session) into profiles.
+
+    Testing every profile against every task of its range would cost
+    sessions x tasks. Instead:
+
+    * Tasks without keyword or category criteria depend only on the user's
+      attributes and the two buckets, so profiles are first counted per
+      (range, age, profession, city, sex, duration bucket, depth bucket) and
+      the tasks are tested against those cells.
+    * Tasks with keyword or category criteria can only pass sessions that
+      share a keyword (or, without keywords, a category) with them, so
+      candidates come from an equi-join of exploded lists (an inverted index)
+      and only candidates are tested against the remaining criteria.
     """
     params = task_parameters(data.tasks().where(F.col("task_type") == F.lit(task_type)))
     rejected = params.where(~F.col("valid")).select("task_id", F.lit("invalid parameters").alias("reason"))
     valid = params.where(F.col("valid")).withColumn(
         "range_key",
-        F.concat_ws("|", F.coalesce(F.col("start_date").cast("string"), F.lit("")),
-                    F.coalesce(F.col("end_date").cast("string"), F.lit(""))),
+        F.concat_ws(
+            "|",
+            F.coalesce(F.col("start_date").cast("string"), F.lit("")),
+            F.coalesce(F.col("end_date").cast("string"), F.lit("")),
+        ),
     )
 
     ranges = valid.select("range_key", "start_date", "end_date").distinct()
@@ -97,18 +141,51 @@ def all_task_session_reports(data: ShopData, task_type: str = "session") -> tupl
     in_range = partials.join(range_days, partials["date"].eqNullSafe(range_days["day"])).drop("day", "date")
     sessions = merge_session_partials(in_range, ["range_key", "session_id"])
     attrs = data.users().select("user_id", "age", "professional", "city", "sex")
-    profiles = sessions.join(attrs, "user_id", "inner")
+    profiles = materialize(
+        sessions.join(attrs, "user_id", "inner").select(
+            "range_key",
+            "session_id",
+            "age",
+            "professional",
+            "city",
+            "sex",
+            "search_keywords",
+            "click_category_ids",
+            _bucket_index(F.col("visit_length"), VISIT_BUCKETS).alias("_vb"),
+            _bucket_index(F.col("step_length"), STEP_BUCKETS).alias("_sb"),
+        )
+    )
 
     crit_cols = ["start_age", "end_age", "professionals", "cities", "sex", "keywords", "category_ids"]
     tasks = valid.select("task_id", "range_key", *[F.col(c).alias(f"crit_{c}") for c in crit_cols])
-    tested = profiles.join(tasks, "range_key", "inner")
-    passing = F.lit(True)
-    for _, check in criteria_checks("crit_"):
-        passing = passing & check
-    counters = (
-        tested.where(passing)
-        .groupBy("task_id")
-        .agg(F.count(F.lit(1)).alias("session_count"), *visit_count_columns(), *step_count_columns())
+    checks = criteria_checks("crit_")
+    attribute_checks = [c for c in checks if c[0] in ("age", "professional", "city", "sex")]
+    by_lists = F.col("crit_keywords").isNotNull() | F.col("crit_category_ids").isNotNull()
+
+    cells = profiles.groupBy("range_key", "age", "professional", "city", "sex", "_vb", "_sb").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    plain_tasks = tasks.where(~by_lists)
+    plain = _task_counters(cells.join(plain_tasks, "range_key").where(_passing(attribute_checks)), F.col("_n"))
+
+    list_tasks = tasks.where(by_lists)
+    by_keyword = list_tasks.where(F.col("crit_keywords").isNotNull()).select(
+        "task_id", "range_key", F.explode("crit_keywords").alias("_kw")
     )
+    by_category = list_tasks.where(F.col("crit_keywords").isNull()).select(
+        "task_id", "range_key", F.explode("crit_category_ids").alias("_cat")
+    )
+    keywords = profiles.select("range_key", "session_id", F.explode("search_keywords").alias("_kw"))
+    categories = profiles.select("range_key", "session_id", F.explode("click_category_ids").alias("_cat"))
+    candidates = (
+        by_keyword.join(keywords, ["range_key", "_kw"])
+        .select("task_id", "range_key", "session_id")
+        .unionByName(by_category.join(categories, ["range_key", "_cat"]).select("task_id", "range_key", "session_id"))
+        .dropDuplicates(["task_id", "session_id"])
+    )
+    tested = candidates.join(profiles, ["range_key", "session_id"]).join(list_tasks, ["task_id", "range_key"])
+    listed = _task_counters(tested.where(_passing(checks)), F.lit(1).cast("bigint"))
+
+    counters = plain.unionByName(listed)
     filled = valid.select("task_id").join(counters, "task_id", "left").fillna(0)
     return ratios_from_counters(filled, ["task_id"]), rejected
