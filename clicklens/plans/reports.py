@@ -98,7 +98,15 @@ def _passing(checks) -> Column:
     return cond
 
 
-def all_task_session_reports(data: ShopData, task_type: str = "session") -> tuple[DataFrame, DataFrame]:
+# Up to this many tasks per date range, every profile is tested against every
+# task of its range (the fan-out is at most this factor); beyond it the
+# cell and inverted-index plan below is used. Both are exact.
+DIRECT_TASKS_PER_RANGE = 32
+
+
+def all_task_session_reports(
+    data: ShopData, task_type: str = "session", direct_tasks_per_range: int = DIRECT_TASKS_PER_RANGE
+) -> tuple[DataFrame, DataFrame]:
     """Session reports of every task of a type, in one plan.
 
     Returns (reports, rejected). Tasks sharing a date range share its
@@ -107,8 +115,10 @@ def all_task_session_reports(data: ShopData, task_type: str = "session") -> tupl
     distinct ranges x distinct filing days), and the day partials are merged
     per (range, session) into profiles.
 
-    Testing every profile against every task of its range would cost
-    sessions x tasks. Instead:
+    When every range has at most ``direct_tasks_per_range`` tasks, each
+    profile is tested against the tasks of its range directly; the fan-out is
+    bounded by that factor. With more tasks, testing every profile against
+    every task would cost sessions x tasks, so instead:
 
     * Tasks without keyword or category criteria depend only on the user's
       attributes and the two buckets, so profiles are first counted per
@@ -141,7 +151,7 @@ def all_task_session_reports(data: ShopData, task_type: str = "session") -> tupl
     in_range = partials.join(range_days, partials["date"].eqNullSafe(range_days["day"])).drop("day", "date")
     sessions = merge_session_partials(in_range, ["range_key", "session_id"])
     attrs = data.users().select("user_id", "age", "professional", "city", "sex")
-    profiles = materialize(
+    profiles = (
         sessions.join(attrs, "user_id", "inner").select(
             "range_key",
             "session_id",
@@ -162,6 +172,15 @@ def all_task_session_reports(data: ShopData, task_type: str = "session") -> tupl
     attribute_checks = [c for c in checks if c[0] in ("age", "professional", "city", "sex")]
     by_lists = F.col("crit_keywords").isNotNull() | F.col("crit_category_ids").isNotNull()
 
+    widest = valid.groupBy("range_key").count().agg(F.max("count").alias("m")).collect()[0]["m"] or 0
+    if widest <= direct_tasks_per_range:
+        tested = profiles.join(tasks, "range_key").where(_passing(checks))
+        counters = _task_counters(tested, F.lit(1).cast("bigint"))
+        filled = valid.select("task_id").join(counters, "task_id", "left").fillna(0)
+        return ratios_from_counters(filled, ["task_id"]), rejected
+
+    # Profiles feed the cells, both exploded lists and the candidate test.
+    profiles = materialize(profiles)
     cells = profiles.groupBy("range_key", "age", "professional", "city", "sex", "_vb", "_sb").agg(
         F.count(F.lit(1)).alias("_n")
     )

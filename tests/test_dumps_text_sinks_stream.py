@@ -117,13 +117,14 @@ def test_jobs_fail_on_unknown_or_invalid_tasks(spark, small_dir, scratch):
         jobs.session_aggregate_job(spark, small_dir, 987654321, f"{scratch}/jobs")
 
 
+@pytest.mark.parametrize("direct", [32, 0])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_all_task_reports_equal_single_task_reports(spark, request, folder):
+def test_all_task_reports_equal_single_task_reports(spark, request, folder, direct):
     from clicklens.plans.inputs import ShopData
     from clicklens.plans.reports import all_task_session_reports, task_session_report
 
     data = ShopData(spark, request.getfixturevalue(folder))
-    reports, rejected = all_task_session_reports(data)
+    reports, rejected = all_task_session_reports(data, direct_tasks_per_range=direct)
     many = {r.task_id: r for r in reports.collect()}
     bad = {r.task_id for r in rejected.collect()}
     session_tasks = [r.task_id for r in data.tasks().where("task_type = 'session'").collect()]
