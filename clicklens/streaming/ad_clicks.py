@@ -215,8 +215,11 @@ def merge_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
             .join(staged.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
         )
         merged = materialize(current.unionByName(staged))
+    # One writer per day: a day's counts are one row per (window, province,
+    # city, ad), small next to the clicks behind them, and one file per day
+    # keeps the partition swap cheap.
     (
-        merged.write.mode("overwrite")
+        merged.repartition("day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
@@ -225,7 +228,13 @@ def merge_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
 
 def _result_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_counts(batch.sparkSession, batch, path)
+        # The merge reads the batch twice (its days, then its rows); keeping it
+        # cached avoids running the stateful plan of the batch twice.
+        batch.persist()
+        try:
+            merge_counts(batch.sparkSession, batch, path)
+        finally:
+            batch.unpersist()
 
     return write
 
