@@ -336,9 +336,11 @@ def export_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = session_stat_ratios(spark, data_dir)
     data = _data(spark, data_dir)
     crit = data.criteria()
+    report = stats.session_stat_ratios(task_cohort(data, crit).drop("task_id"), crit.task_id if crit else None)
+    if crit is None:
+        return report
     root = _run_root(spark, data_dir, "sinks")
     replace_task_rows(report, root, jobs.SESSION_AGGREGATE_STAT, crit.task_id)
     return read_task_rows(spark, root, jobs.SESSION_AGGREGATE_STAT, report.schema, crit.task_id)
