@@ -7,15 +7,15 @@ parsing of log timestamps do not depend on the JVM's zone.
 Output tables live under :func:`output_root`: the ``clicklens.output.dir``
 setting when present, else Spark's warehouse folder. Lineage cuts and stream
 checkpoints live under :func:`checkpoint_root`, which reads
-``spark.checkpoint.dir`` from the session and only falls back to a folder under
-the output root when the cluster names none.
+``spark.checkpoint.dir`` from the session; only a local session may leave it out.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "clicklens.output.dir"
 
@@ -72,28 +72,30 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints: ``spark.checkpoint.dir`` as the cluster
-    names it, else the context's checkpoint folder; only when neither is set
-    is one made under the output root."""
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    """Shared folder for lineage cuts and stream checkpoints:
+    ``spark.checkpoint.dir`` as the cluster names it. A local session that
+    names none gets a folder under the output root; on a cluster that would be
+    one machine's disk, so there the setting is required."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = f"{output_root(spark)}/_checkpoints"
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
     return _strip(root)
 
 
-def materialize(df):
-    """Cut the lineage of a frame that several branches of one plan read.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame that several branches or rounds read, and read it back.
 
-    Spark re-runs a shared sub-plan once per branch when the branches prune it
-    differently; for a frame built from the whole action log that means a
-    second scan and shuffle of the log. A reliable checkpoint writes the frame
-    once under :func:`checkpoint_root` (shared storage on a cluster, so it
-    survives the loss of executors) and every branch reads it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    This cuts the frame's lineage: Spark would otherwise run its plan once per
+    branch. The Parquet files lie under :func:`checkpoint_root`, so they
+    outlive any executor; Spark removes them when the session's JVM ends."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cut-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def source_tag(path: str) -> str:
