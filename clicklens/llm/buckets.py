@@ -14,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.config import materialize
+
 
 def tiles(members: DataFrame, part_rows: int) -> DataFrame:
     """`members` (bucket, id) with columns tile_a, tile_b and part: each member
     once for every tile of its bucket that it belongs to."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Written, so that Spark can split a large bucket in the join.
+    sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     parts = F.ceil(F.col("size") / part_rows).cast("int")
     dealt = members.join(sizes, "bucket").withColumn("parts", parts)
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))

@@ -86,8 +86,9 @@ def stretches(words: np.ndarray, counts: np.ndarray, size: int) -> dict[str, np.
 
 
 def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that occur more than once."""
-    return rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+    """The values of `key` that occur more than once. They are written, so that Spark
+    can split a frequent one when rows are joined with them."""
+    return materialize(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key))
 
 
 def find_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -112,12 +113,12 @@ def find_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     schema = "_key long, first long, windows long, short long, stretch long"
     cuts = materialize(map_batches(texts, cut, schema).withColumns({c: F.col(c).cast("int") for c in ("first", "windows")}))
     shorts = cuts.groupBy("short").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed"))
-    live = materialize(cuts.join(shorts.where("n > 1").drop("n"), "short").drop("short"))
+    live = materialize(cuts.join(materialize(shorts.where("n > 1").drop("n")), "short").drop("short"))
     # Where stretches differ, windows are compared one by one: those of every stretch that
     # occurs once, against each other and against one copy of every repeated stretch.
     place = F.struct("_key", "first")
     mixed = live.where("mixed")
-    copies = mixed.groupBy("stretch").agg(F.count("*").alias("n"), F.min(place).alias("place"))
+    copies = materialize(mixed.groupBy("stretch").agg(F.count("*").alias("n"), F.min(place).alias("place")))
     judged = mixed.join(copies, "stretch").select(
         "_key", "first", "windows", (F.col("n") > 1).alias("settled"), (F.col("place") == place).alias("open")
     )
