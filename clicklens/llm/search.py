@@ -36,20 +36,18 @@ def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
     """The k best rows of a block for each query, by score, then by id."""
     rows = rows.sort_values("vec_id")
     ids, own, weights = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy(), matrix(queries["vector"])
-    block = matrix(rows["vector"])
+    block = matrix(rows["vector"]).T
+    postings = [(np.flatnonzero(term), term[term != 0]) for term in block]
     found = []
-    for at in range(0, len(own), 256):
-        part = weights[at : at + 256]
+    for at in range(0, len(own), 16):
+        part = weights[at : at + 16]
         scores = np.zeros((len(part), len(ids)), np.int64)
-        for term in range(min(part.shape[1], block.shape[1])):
-            postings = np.flatnonzero(block[:, term])
-            asked = np.flatnonzero(part[:, term])
-            added = part[asked, term, None] * block[postings, term]
-            if len(postings) == len(ids) and len(asked) == len(part):
-                scores += added
+        for asked, (places, values) in zip(part.T, postings):
+            if len(places) == len(ids):
+                scores += asked[:, None] * values
             else:
-                scores[np.ix_(asked, postings)] += added
-        for query, line in zip(own[at : at + 256], scores):
+                scores[:, places] += asked[:, None] * values
+        for query, line in zip(own[at : at + 16], scores):
             others = ids != query
             line, names = line[others], ids[others]
             if len(line) > k:  # all rows that tie with the k-th stay until the ids decide
