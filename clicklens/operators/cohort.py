@@ -26,7 +26,7 @@ from clicklens.functions.parsing import strict_date, strict_int
 from clicklens.schemas import REJECTION_REASONS
 
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
-_INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+_INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def _first(params: Column, key: str) -> Column:
@@ -35,25 +35,31 @@ def _first(params: Column, key: str) -> Column:
 
 
 def _text_criterion(first: Column) -> Column:
-    values = F.array_distinct(F.filter(F.split(first, ","), lambda p: p != F.lit("")))
-    return F.when(F.size(values) > 0, values)
+    return F.array_distinct(F.filter(F.split(first, ","), lambda p: p != F.lit("")))
 
 
 def _id_criterion(first: Column) -> Column:
     pieces = F.filter(F.split(first, ","), lambda p: p.rlike(_INTEGER_SHAPE))
-    values = F.array_distinct(
-        F.filter(F.transform(pieces, lambda p: p.try_cast("bigint")), lambda v: v.isNotNull())
-    )
-    return F.when(F.size(values) > 0, values)
+    return F.array_distinct(F.filter(F.transform(pieces, lambda p: p.try_cast("bigint")), lambda v: v.isNotNull()))
+
+
+def _decoded(text: Column, values: str) -> Column:
+    """The task's JSON objects. In brackets, since the reader would otherwise
+    stop after the first object and not see what follows."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<map<string,array<{values}>>>", _JSON_OPTIONS)
 
 
 def task_parameters(tasks: DataFrame) -> DataFrame:
     """One row per task with its criteria decoded into typed columns.
 
-    ``valid`` is false when ``task_param`` is null or not an object of arrays;
-    then every criterion is null."""
-    params = F.from_json(F.col("task_param"), "map<string,array<string>>", _JSON_OPTIONS)
-    staged = tasks.select("task_id", params.alias("_p"))
+    ``valid`` is false when ``task_param`` is null or not a single object of
+    arrays of strings; then every criterion is null. A list criterion without
+    usable pieces is an empty list, which selects nothing out."""
+    typed = F.get(_decoded(F.col("task_param"), "variant"), 0)
+    elements = F.flatten(F.map_values(typed))
+    strings = F.forall(elements, lambda e: F.schema_of_variant(e) == "STRING")
+    objects = _decoded(F.col("task_param"), "string")
+    staged = tasks.select("task_id", F.when((F.size(objects) == 1) & strings, F.get(objects, 0)).alias("_p"))
     p = F.col("_p")
     return staged.select(
         "task_id",
@@ -179,10 +185,10 @@ def criteria_checks(prefix: str = "crit_") -> list[tuple[str, Column]]:
     age = ~age_active | F.coalesce(F.col("age").between(col("start_age"), col("end_age")), F.lit(False))
 
     def in_list(attr, crit):
-        return col(crit).isNull() | F.coalesce(F.array_contains(col(crit), F.col(attr)), F.lit(False))
+        return (F.coalesce(F.size(col(crit)), F.lit(0)) <= 0) | F.coalesce(F.array_contains(col(crit), F.col(attr)), F.lit(False))
 
     def overlap(lst, crit):
-        return col(crit).isNull() | F.coalesce(F.arrays_overlap(F.col(lst), col(crit)), F.lit(False))
+        return (F.coalesce(F.size(col(crit)), F.lit(0)) <= 0) | F.coalesce(F.arrays_overlap(F.col(lst), col(crit)), F.lit(False))
 
     sex = col("sex").isNull() | F.coalesce(F.col("sex") == col("sex"), F.lit(False))
     return [

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 def product_status(products: DataFrame) -> DataFrame:
     """The integer ``product_status`` at the top level of ``extend_info``.
 
-    ``from_json`` with an ``int`` field accepts only a JSON integer under the
-    exact key; a quoted number, a float, JSON null, another key case,
-    malformed or truncated text all give null."""
-    text = F.trim(F.col("extend_info"))
-    # The JSON reader stops after the first complete value, so text that goes
-    # on after the closing brace is rejected here.
-    whole_object = text.startswith("{") & text.endswith("}")
-    parsed = F.from_json(F.col("extend_info"), "product_status int")
-    return products.select("product_id", F.when(whole_object, parsed.getField("product_status")).alias("product_status"))
+    An ``int`` field accepts only a JSON integer under the exact key; a quoted
+    number, a float, JSON null and another key case give null. The text is
+    parsed in brackets, so that malformed or truncated text and anything after the
+    object give null too."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = F.concat(F.lit("["), F.col("extend_info"), F.lit("]"))
+    parsed = F.from_json(text, "array<struct<product_status:int>>", strict)
+    status = F.when(F.size(parsed) == 1, F.get(parsed, 0).getField("product_status"))
+    return products.select("product_id", status.alias("product_status"))

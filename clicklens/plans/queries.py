@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.config import checkpoint_root, materialize, output_root, prepare_session, source_tag
+from clicklens.config import materialize, output_root, prepare_session, source_tag
 from clicklens.operators import actions as act
 from clicklens.operators import categories as cat
 from clicklens.operators import cohort as coh
@@ -410,43 +410,31 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ad clicks --------------------------------------------------------------------
 
 
-def _stream_locations(spark: SparkSession, data_dir: str, name: str) -> ad_clicks.StreamLocations:
-    """Result, quarantine and checkpoint folders of a stream over one input
-    folder. They carry the stream's state version, so a changed stateful plan
-    starts fresh instead of resuming from state it cannot read, and its change
-    log never mixes with an older one."""
-    tag = f"v{ad_clicks.STATE_VERSION}/{source_tag(data_dir)}"
-    root = f"{output_root(spark)}/{name}/{tag}"
-    return ad_clicks.StreamLocations(
-        results=f"{root}/results",
-        quarantine=f"{root}/quarantine",
-        checkpoints=f"{checkpoint_root(spark)}/{name}/{tag}",
-    )
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a stream's tables and checkpoint, its own for each input folder
+    and version of the stored layout."""
+    return f"{output_root(spark)}/{name}/v{ad_clicks.LAYOUT_VERSION}/{source_tag(data_dir)}"
 
 
 def ad_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare_session(spark)
-    where = _stream_locations(spark, data_dir, "ad_click_stream")
     messages = ad_clicks.read_click_stream(spark, data_dir)
-    return ad_clicks.run_click_parsing(spark, messages, f"{where.results}/clicks", where)
+    return ad_clicks.run_click_parsing(spark, messages, _stream_root(spark, data_dir, "ad_click_stream"))
 
 
 def ad_click_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare_session(spark)
-    where = _stream_locations(spark, data_dir, "ad_click_stats")
-    return ad_clicks.run_click_counts(spark, ad_clicks.read_click_stream(spark, data_dir), where)
+    messages = ad_clicks.read_click_stream(spark, data_dir)
+    return ad_clicks.run_click_counts(spark, messages, _stream_root(spark, data_dir, "ad_click_stats"))
 
 
 def ad_click_realtime_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare_session(spark)
-    where = _stream_locations(spark, data_dir, "ad_click_realtime_job")
-    return ad_clicks.run_click_counts(spark, ad_clicks.read_click_stream(spark, data_dir), where)
+    messages = ad_clicks.read_click_stream(spark, data_dir)
+    return ad_clicks.run_click_counts(spark, messages, _stream_root(spark, data_dir, "ad_click_realtime_job"))
 
 
 def ad_click_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare_session(spark)
-    where = _stream_locations(spark, data_dir, "ad_click_sliding_stats")
-    return ad_clicks.run_click_counts(spark, ad_clicks.read_click_stream(spark, data_dir), where, sliding=True)
+    messages = ad_clicks.read_click_stream(spark, data_dir)
+    root = _stream_root(spark, data_dir, "ad_click_sliding_stats")
+    return ad_clicks.run_click_counts(spark, messages, root, sliding=True)
 
 
 def ad_click_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,15 +98,7 @@ def _passing(checks) -> Column:
     return cond
 
 
-# Up to this many tasks per date range, every profile is tested against every
-# task of its range (the fan-out is at most this factor); beyond it the
-# cell and inverted-index plan below is used. Both are exact.
-DIRECT_TASKS_PER_RANGE = 32
-
-
-def all_task_session_reports(
-    data: ShopData, task_type: str = "session", direct_tasks_per_range: int = DIRECT_TASKS_PER_RANGE
-) -> tuple[DataFrame, DataFrame]:
+def all_task_session_reports(data: ShopData, task_type: str = "session") -> tuple[DataFrame, DataFrame]:
     """Session reports of every task of a type, in one plan.
 
     Returns (reports, rejected). Tasks sharing a date range share its
@@ -115,10 +107,7 @@ def all_task_session_reports(
     distinct ranges x distinct filing days), and the day partials are merged
     per (range, session) into profiles.
 
-    When every range has at most ``direct_tasks_per_range`` tasks, each
-    profile is tested against the tasks of its range directly; the fan-out is
-    bounded by that factor. With more tasks, testing every profile against
-    every task would cost sessions x tasks, so instead:
+    Testing every profile against every task would cost sessions x tasks, so:
 
     * Tasks without keyword or category criteria depend only on the user's
       attributes and the two buckets, so profiles are first counted per
@@ -148,7 +137,8 @@ def all_task_session_reports(
     range_days = ranges.join(days, date_range_condition(F.col("day"), F.col("start_date"), F.col("end_date"))).select(
         "range_key", "day"
     )
-    in_range = partials.join(range_days, partials["date"].eqNullSafe(range_days["day"])).drop("day", "date")
+    # One row per range and day, small beside the log, so the log is not moved.
+    in_range = partials.join(F.broadcast(range_days), partials["date"].eqNullSafe(range_days["day"])).drop("day", "date")
     sessions = merge_session_partials(in_range, ["range_key", "session_id"])
     attrs = data.users().select("user_id", "age", "professional", "city", "sex")
     profiles = (
@@ -170,14 +160,9 @@ def all_task_session_reports(
     tasks = valid.select("task_id", "range_key", *[F.col(c).alias(f"crit_{c}") for c in crit_cols])
     checks = criteria_checks("crit_")
     attribute_checks = [c for c in checks if c[0] in ("age", "professional", "city", "sex")]
-    by_lists = F.col("crit_keywords").isNotNull() | F.col("crit_category_ids").isNotNull()
-
-    widest = valid.groupBy("range_key").count().agg(F.max("count").alias("m")).collect()[0]["m"] or 0
-    if widest <= direct_tasks_per_range:
-        tested = profiles.join(tasks, "range_key").where(_passing(checks))
-        counters = _task_counters(tested, F.lit(1).cast("bigint"))
-        filled = valid.select("task_id").join(counters, "task_id", "left").fillna(0)
-        return ratios_from_counters(filled, ["task_id"]), rejected
+    # The size of a null list is null or -1, depending on a setting.
+    by_words = F.coalesce(F.size("crit_keywords") > 0, F.lit(False))
+    by_lists = by_words | F.coalesce(F.size("crit_category_ids") > 0, F.lit(False))
 
     # Profiles feed the cells, both exploded lists and the candidate test.
     profiles = materialize(profiles)
@@ -188,10 +173,10 @@ def all_task_session_reports(
     plain = _task_counters(cells.join(plain_tasks, "range_key").where(_passing(attribute_checks)), F.col("_n"))
 
     list_tasks = tasks.where(by_lists)
-    by_keyword = list_tasks.where(F.col("crit_keywords").isNotNull()).select(
+    by_keyword = list_tasks.where(by_words).select(
         "task_id", "range_key", F.explode("crit_keywords").alias("_kw")
     )
-    by_category = list_tasks.where(F.col("crit_keywords").isNull()).select(
+    by_category = list_tasks.where(~by_words).select(
         "task_id", "range_key", F.explode("crit_category_ids").alias("_cat")
     )
     keywords = profiles.select("range_key", "session_id", F.explode("search_keywords").alias("_kw"))

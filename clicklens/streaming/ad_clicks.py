@@ -5,12 +5,12 @@ Messages arrive from a queue as ``<epoch ms> <province> <city> <user_id>
 copies are identical rows and are dropped. Malformed messages are set aside
 with their raw text.
 
-Streaming counts use event-time windows with a ten-minute watermark. Results
-are emitted in update mode (absolute counts of the keys a batch changed) and
-merged through ``foreachBatch`` into a result table partitioned by day, so the
-table is current after every batch; replaying a batch after a failure writes
-the same values again, and restarts resume from the checkpoint, so clicks are
-neither lost nor double counted.
+Each micro-batch writes its typed clicks, its malformed messages and its counts
+to partitions of its own. A batch that is replayed after a failure replaces
+exactly these, and restarts resume from the checkpoint, so no click is lost or
+counted twice. No watermark decides about a message: however late
+it comes, it is counted. Copies are recognised by a look at the stored clicks of the same
+offset range. Counts of all batches are added up when the result table is read.
 
 Every function that parses takes any DataFrame with the queue columns
 (``value, kafka_partition, msg_offset, ingest_time``), batch or streaming, so
@@ -19,25 +19,28 @@ a Kafka source and a file source plug in the same way.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.config import materialize, prepare_session
+from clicklens.config import prepare_session
 from clicklens.schemas import AD_CLICK_LOG
 from clicklens.sources.tables import read_table
 
-_MESSAGE_SHAPE = r"^[+-]?[0-9]+ [^ \t]+ [^ \t]+ [+-]?[0-9]+ [+-]?[0-9]+$"
+_MESSAGE_SHAPE = r"^[+-]?[0-9]+ [^ \t]+ [^ \t]+ [+-]?[0-9]+ [+-]?[0-9]+\z"
 WINDOW = "1 hour"
-LATENESS = "10 minutes"
 SLIDE = "10 minutes"
-KEY_COLUMNS = ["window_start", "province", "city", "ad_id"]
-# Version of the stateful plans below; change it whenever their state layout
-# changes, so that new runs use new checkpoint and result folders.
-STATE_VERSION = 2
+#: Offsets of one queue partition whose clicks are stored together.
+OFFSET_RANGE = 1_000_000
+#: Version of the stored layout; a change starts new folders.
+LAYOUT_VERSION = 3
+CLICK_SCHEMA = (
+    "kafka_partition int, msg_offset bigint, ingest_time timestamp, event_time timestamp, "
+    "province string, city string, user_id bigint, ad_id bigint"
+)
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, province string, city string, ad_id bigint, clicks bigint"
 
 
@@ -143,186 +146,101 @@ def unique_users_per_ad(clicks: DataFrame, rsd: float = 0.02) -> DataFrame:
 # Streaming ------------------------------------------------------------------
 
 
-def read_click_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The ``ad_click_log`` table of a data folder read as a stream.
+def read_click_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 64) -> DataFrame:
+    """The ``ad_click_log`` table of a data folder read as a stream, at most
+    ``files_per_trigger`` files in a batch.
 
-    The file source watches a folder, so the data folder is watched with a
-    file-name filter that admits only the click log."""
-    reader = spark.readStream.schema(AD_CLICK_LOG).option("pathGlobFilter", "ad_click_log.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    The table can be one file or a folder that receives part files. The file source
+    takes a lone file only by a pattern, hence the bracket."""
+    return read_click_folder(spark, f"{data_dir.rstrip('/')}/ad_click_log.parque[t]", files_per_trigger)
 
 
-def read_click_folder(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_click_folder(spark: SparkSession, path: str, files_per_trigger: int = 64) -> DataFrame:
     """A folder that receives Parquet files of queue messages, read as a
     stream (each new file is picked up once)."""
-    reader = spark.readStream.schema(AD_CLICK_LOG)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.parquet(path)
+    return spark.readStream.schema(AD_CLICK_LOG).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def streaming_clicks(messages: DataFrame) -> DataFrame:
-    """Typed clicks of a stream with copies removed. The watermark bounds the
-    de-duplication state: identities are kept for the allowed lateness."""
-    return (
-        parse_clicks(messages)
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["kafka_partition", "msg_offset"])
-    )
-
-
-@dataclass(frozen=True)
-class StreamLocations:
-    """Where a streaming job keeps its result table, its quarantine and
-    its checkpoints."""
-
-    results: str
-    quarantine: str
-    checkpoints: str
-
-
-def _stored_counts(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored result table, or None before its first write."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of the stream as it stands; without rows before its first write."""
     try:
-        return spark.read.schema(COUNT_SCHEMA + ", day date").parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
         raise
 
 
-def merge_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    """Merge a batch of absolute counts into the result table.
-
-    The table is partitioned by the UTC day of ``window_start``. Only the days
-    present in the batch are read, merged (an updated key takes its new count,
-    other keys keep theirs) and replaced with dynamic partition overwrite, so
-    a batch costs the size of the days it touches, not of the whole table.
-    Counts are absolute, so replaying a batch after a failure writes the same
-    values again. The merged rows are checkpointed before the overwrite, which
-    cuts their lineage from the files being replaced."""
-    staged = updates.withColumn("day", F.to_date("window_start"))
-    days = [r.day for r in staged.select("day").distinct().collect()]
-    if not days:
-        return
-    merged = staged
-    stored = _stored_counts(spark, path)
-    if stored is not None:
-        current = (
-            stored.where(F.col("day").isin(days))
-            .join(staged.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
-        )
-        merged = materialize(current.unionByName(staged))
-    # One writer per day: a day's counts are one row per (window, province,
-    # city, ad), small next to the clicks behind them, and one file per day
-    # keeps the partition swap cheap.
+def _store_clicks(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Write the batch's clicks but for copies of earlier ones. Only offset
+    ranges that occur in the batch are searched for these."""
+    spark = batch.sparkSession
+    part = F.concat_ws("-", "kafka_partition", F.floor(F.col("msg_offset") / OFFSET_RANGE)).alias("range")
+    clicks = distinct_clicks(batch).select("*", part)
+    ranges = [r.range for r in batch.select(part).distinct().collect()]
+    earlier = _stored(spark, f"{root}/clicks", f"{CLICK_SCHEMA}, range string, batch bigint")
+    earlier = earlier.where(F.col("range").isin(ranges) & (F.col("batch") < batch_id))
+    new = clicks.join(earlier, ["kafka_partition", "msg_offset"], "left_anti").withColumn("batch", F.lit(batch_id))
     (
-        merged.repartition("day").write.mode("overwrite")
+        new.hint("rebalance", "range")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
+        .partitionBy("range", "batch")
+        .parquet(f"{root}/clicks")
     )
 
 
-def _result_writer(path: str):
+def _batch_writer(root: str, counts: Callable[[DataFrame], DataFrame] | None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch twice (its days, then its rows); keeping it
-        # cached avoids running the stateful plan of the batch twice.
-        batch.persist()
-        try:
-            merge_counts(batch.sparkSession, batch, path)
-        finally:
-            batch.unpersist()
+        _store_clicks(batch, batch_id, root)
+        malformed_messages(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        if counts is not None:
+            own = _stored(batch.sparkSession, f"{root}/clicks", f"{CLICK_SCHEMA}, range string, batch bigint")
+            counts(own.where(F.col("batch") == batch_id)).write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
     return write
 
 
-def start_click_counts(
-    messages: DataFrame, where: StreamLocations, sliding: bool = False, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Start the counting query and the quarantine query over one message
-    stream. With ``available_now`` both process what is available and stop."""
-    clicks = streaming_clicks(messages)
-    counts = sliding_click_counts(clicks) if sliding else hourly_click_counts(clicks)
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_result_writer(where.results))
-        .option("checkpointLocation", f"{where.checkpoints}/counts")
-    )
-    bad = (
-        malformed_messages(messages)
-        .writeStream.format("parquet")
-        .option("path", where.quarantine)
-        .option("checkpointLocation", f"{where.checkpoints}/quarantine")
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-        bad = bad.trigger(availableNow=True)
-    return [writer.start(), bad.start()]
+def start_clicks(
+    messages: DataFrame, root: str, counts: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Start the stream that keeps the tables under ``root`` current: clicks,
+    quarantine and, with a function such as :func:`hourly_click_counts`, counts. The
+    checkpoint lies beside them, since it is only right for these tables.
+    With ``available_now`` it processes what is available and stops."""
+    writer = messages.writeStream.foreachBatch(_batch_writer(root, counts)).option("checkpointLocation", f"{root}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def current_counts(spark: SparkSession, results: str) -> DataFrame:
-    """The result table as it stands (empty before any click was counted)."""
-    stored = _stored_counts(spark, results)
-    if stored is None:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return stored.select("window_start", "window_end", "province", "city", "ad_id", "clicks")
+def current_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """All typed clicks stored so far."""
+    return _stored(spark, f"{root}/clicks", CLICK_SCHEMA)
 
 
-def run_click_counts(
-    spark: SparkSession, messages: DataFrame, where: StreamLocations, sliding: bool = False
-) -> DataFrame:
-    """Process everything available, wait for both queries, and return the
-    current result table. Safe to call again: it resumes from the checkpoints
+def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
+    """All malformed messages so far."""
+    return _stored(spark, f"{root}/quarantine", "kafka_partition int, msg_offset bigint, ingest_time timestamp, value string")
+
+
+def current_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The result table as it stands: the counts of all batches added up."""
+    batches = _stored(spark, f"{root}/counts", COUNT_SCHEMA)
+    return batches.groupBy("window_start", "window_end", "province", "city", "ad_id").agg(F.sum("clicks").alias("clicks"))
+
+
+def run_click_counts(spark: SparkSession, messages: DataFrame, root: str, sliding: bool = False) -> DataFrame:
+    """Process everything available and return the current result table. Safe to call again: it resumes from the checkpoint
     and counts only new messages."""
     prepare_session(spark)
-    queries = start_click_counts(messages, where, sliding=sliding, available_now=True)
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-    return current_counts(spark, where.results)
-
-
-def run_click_parsing(spark: SparkSession, messages: DataFrame, clicks_path: str, where: StreamLocations) -> DataFrame:
-    """Stream typed, de-duplicated clicks into a Parquet table (exactly-once
-    file sink) and malformed messages into the quarantine; returns the stored
-    clicks."""
+    start_clicks(messages, root, sliding_click_counts if sliding else hourly_click_counts).awaitTermination()
+    return current_counts(spark, root)
+
+
+def run_click_parsing(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Process everything available and return the typed, de-duplicated clicks stored so far."""
     prepare_session(spark)
-    clicks = (
-        parse_clicks(messages)
-        .withWatermark("ingest_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["kafka_partition", "msg_offset"])
-    )
-    good = (
-        clicks.writeStream.format("parquet")
-        .option("path", clicks_path)
-        .option("checkpointLocation", f"{where.checkpoints}/clicks")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    bad = (
-        malformed_messages(messages)
-        .writeStream.format("parquet")
-        .option("path", where.quarantine)
-        .option("checkpointLocation", f"{where.checkpoints}/quarantine")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    for q in (good, bad):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-    schema = (
-        "kafka_partition int, msg_offset bigint, ingest_time timestamp, event_time timestamp, "
-        "province string, city string, user_id bigint, ad_id bigint"
-    )
-    return spark.read.schema(schema).parquet(clicks_path)
+    start_clicks(messages, root).awaitTermination()
+    return current_clicks(spark, root)
 
 
 def click_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,11 +69,12 @@ def test_product_status_only_takes_integer_under_exact_key(spark):
         [(1, '{"product_status": 1}'), (2, '{"product_status": "1"}'), (3, '{"PRODUCT_STATUS": 1}'),
          (4, '{"product_status": 1'), (5, "{}"), (6, '{"product_status": null}'), (7, None),
          (8, '{"product_status": 0, "color": "teal", "tags": ["a"]}'), (9, '{"product_status": 1.5}'),
-         (10, '{"product_status": 1} tail')],
+         (10, '{"product_status": 1} tail'), (11, "{'product_status': 1}"),
+         (12, '{"product_status": 1} x}'), (13, '{"product_status": 1} {"a":2}'), (14, '{"product_status": 1}\n')],
         "product_id long, extend_info string",
     )
     got = {r.product_id: r.product_status for r in product_status(df).collect()}
-    assert got == {1: 1, 2: None, 3: None, 4: None, 5: None, 6: None, 7: None, 8: 0, 9: None, 10: None}
+    assert got == {1: 1, 2: None, 3: None, 4: None, 5: None, 6: None, 7: None, 8: 0, 9: None, 10: None, 11: None, 12: None, 13: None, 14: 1}
 
 
 def test_lines_and_words(spark):
@@ -117,14 +118,13 @@ def test_jobs_fail_on_unknown_or_invalid_tasks(spark, small_dir, scratch):
         jobs.session_aggregate_job(spark, small_dir, 987654321, f"{scratch}/jobs")
 
 
-@pytest.mark.parametrize("direct", [32, 0])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_all_task_reports_equal_single_task_reports(spark, request, folder, direct):
+def test_all_task_reports_equal_single_task_reports(spark, request, folder):
     from clicklens.plans.inputs import ShopData
     from clicklens.plans.reports import all_task_session_reports, task_session_report
 
     data = ShopData(spark, request.getfixturevalue(folder))
-    reports, rejected = all_task_session_reports(data, direct_tasks_per_range=direct)
+    reports, rejected = all_task_session_reports(data)
     many = {r.task_id: r for r in reports.collect()}
     bad = {r.task_id for r in rejected.collect()}
     session_tasks = [r.task_id for r in data.tasks().where("task_type = 'session'").collect()]
@@ -156,32 +156,33 @@ def test_click_parsing_drops_copies_and_sets_malformed_aside(spark):
     assert ad_clicks.malformed_messages(msgs).count() == 5
 
 
-def test_stream_restart_matches_batch_counts(spark, scratch):
+def test_stream_counts_every_message_once_in_any_batches(spark, scratch, small_dir):
+    """Shuffled part files, read one per batch with stops in between, give the same
+    clicks, counts and malformed messages as the whole log at once."""
+    log = spark.read.parquet(f"{small_dir}/ad_click_log.parquet")
+    data = f"{scratch}/shuffled"
+    root = f"{scratch}/shuffled-tables"
+    parts = log.orderBy(F.xxhash64("msg_offset", "ingest_time", F.rand(3))).randomSplit([1.0] * 4, 5)
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{data}/ad_click_log.parquet")
+        counts = ad_clicks.run_click_counts(spark, ad_clicks.read_click_stream(spark, data, 1), root)
+    distinct = ad_clicks.distinct_clicks(log)
+    key = ["kafka_partition", "msg_offset"]
+    assert sorted(map(tuple, ad_clicks.current_clicks(spark, root).select(key).collect())) == sorted(map(tuple, distinct.select(key).collect()))
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, ad_clicks.hourly_click_counts(distinct).collect()))
+    assert ad_clicks.quarantined_messages(spark, root).count() == ad_clicks.malformed_messages(log).count() > 0
+    whole = ad_clicks.run_click_parsing(spark, ad_clicks.read_click_stream(spark, small_dir), f"{scratch}/whole-tables")
+    assert whole.count() == distinct.count()
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    root = f"{scratch}/replayed"
+    write = ad_clicks._batch_writer(root, ad_clicks.hourly_click_counts)
     msgs = _messages(spark)
-    inbox = f"{scratch}/click-inbox"
-    where = ad_clicks.StreamLocations(f"{scratch}/click-results", f"{scratch}/click-bad", f"{scratch}/click-ckpt")
-    ordered = msgs.orderBy("ingest_time", "kafka_partition", "msg_offset").collect()
-    chunks = [ordered[:12], ordered[12:24], ordered[24:]]
-    schema = msgs.schema
-    for i, chunk in enumerate(chunks):
-        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("overwrite").parquet(f"{inbox}/part{i}")
-    # First run sees only the first folder's files, then stops.
-    first = ad_clicks.run_click_counts(spark, ad_clicks.read_click_folder(spark, f"{inbox}/part0"), where)
-    assert first.count() > 0
-    # The same stream definition over all files resumes: the restarted query
-    # must not count the first files again.
-    where_all = ad_clicks.StreamLocations(f"{scratch}/click-results2", f"{scratch}/click-bad2", f"{scratch}/click-ckpt2")
-    for i in range(3):
-        src = spark.read.parquet(f"{inbox}/part{i}")
-        src.write.mode("append").parquet(f"{scratch}/click-flat")
-        result = ad_clicks.run_click_counts(spark, ad_clicks.read_click_folder(spark, f"{scratch}/click-flat", 1), where_all)
-    batch = {tuple(r[:5]): r.clicks for r in ad_clicks.hourly_click_counts(ad_clicks.distinct_clicks(msgs)).collect()}
-    streamed = {tuple(r[:5]): r.clicks for r in result.collect()}
-    assert set(streamed) <= set(batch)
-    for key, n in streamed.items():
-        assert 0 < n <= batch[key]
-    assert sum(streamed.values()) == sum(batch.values())
-    assert spark.read.parquet(where_all.quarantine).count() == 5
+    for batch_id in (0, 0, 1, 0):
+        write(msgs, batch_id)
+    assert ad_clicks.current_clicks(spark, root).count() == 30
+    assert ad_clicks.current_counts(spark, root).agg(F.sum("clicks")).first()[0] == 30
 
 
 def test_unique_user_estimates_stay_within_bounds(spark):
@@ -295,7 +296,7 @@ def test_streamed_counts_stay_within_lateness_bounds(spark, scratch, sliding):
     msgs = b.click_messages(spark, rows)
     tag = "sliding" if sliding else "tumbling"
     inbox = f"{scratch}/late-{tag}"
-    where = ad_clicks.StreamLocations(f"{scratch}/late-res-{tag}", f"{scratch}/late-bad-{tag}", f"{scratch}/late-ck-{tag}")
+    where = f"{scratch}/late-{tag}-tables"
     ordered = sorted(rows, key=lambda r: r[2])
     for i in range(0, len(ordered), 8):
         b.click_messages(spark, ordered[i:i + 8]).coalesce(1).write.mode("overwrite").parquet(f"{inbox}/f{i:03d}")

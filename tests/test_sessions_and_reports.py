@@ -155,6 +155,23 @@ def test_task_parameters_decode_lenient_json(spark):
     assert rows[6].end_date is None and rows[6].end_age is None
 
 
+def test_task_parameters_reject_what_is_no_object_of_string_arrays(spark):
+    wrong = ["{'a':['20']} trailing", "{'a':[20]}", "{'a':[['20']]}", "{'a':'x'}", "{'a':null}", "{'a':[null]}", "['a']", "", "{'a':['x']},{}"]
+    right = ["{'a':['20']}\n", "{}", "{'a':[]}", "{'keywords':[',']}"]
+    t = b.tasks(spark, [{"task_id": k, "task_param": x} for k, x in enumerate([*wrong, *right])])
+    rows = {r.task_id: r for r in coh.task_parameters(t).collect()}
+    assert [rows[k].valid for k in range(len(rows))] == [False] * len(wrong) + [True] * len(right)
+    assert rows[len(rows) - 1].keywords == []
+
+
+def test_times_dates_and_numbers_end_with_their_text(spark):
+    from clicklens.functions import parsing
+
+    df = spark.createDataFrame([("2025-03-15 10:00:00\n", "2025-03-15\n", "12\n", "1,2\n")], "t string, d string, n string, l string")
+    row = df.select(parsing.strict_timestamp("t"), parsing.strict_date("d"), parsing.strict_long("n"), parsing.id_list("l")).first()
+    assert list(row) == [None, None, None, [1]]
+
+
 def test_half_up_ratios_on_exact_quotients(spark):
     from clicklens.functions.parsing import half_up_ratio
 
