@@ -31,7 +31,7 @@ SESSION_SETTINGS = {
 }
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 200_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Partition sizing for an input of ``input_bytes`` (the action log's
     stored size).
 
@@ -41,7 +41,7 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_parti
     about one partition per ``partition_bytes`` of input, which AQE then
     coalesces where a shuffle turns out smaller. File splits get the same
     target size."""
-    partitions = max(1, min(max_partitions, -(-int(input_bytes) // int(partition_bytes))))
+    partitions = max(1, -(-int(input_bytes) // int(partition_bytes)))
     size = f"{int(partition_bytes)}b"
     return {
         "spark.sql.shuffle.partitions": str(partitions),

@@ -262,7 +262,7 @@ def test_scale_settings_size_partitions_from_input():
     small = scale_settings(10 << 20)
     assert small["spark.sql.shuffle.partitions"] == "1"
     big = scale_settings(100 << 40)
-    assert big["spark.sql.shuffle.partitions"] == "200000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     mid = scale_settings(1 << 40)
     assert mid["spark.sql.shuffle.partitions"] == "4096"
     assert mid["spark.sql.files.maxPartitionBytes"] == str(256 << 20) + "b"
