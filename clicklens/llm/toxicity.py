@@ -86,7 +86,9 @@ def train(
     if not texts:
         return WordModel(np.zeros(0, np.int64), np.zeros(0), -30.0)
     swapped = [(k, s) for k, t in enumerate(texts) if (s := swap_identities(t, groups)) != t]
-    rows, words = word_sets(*text_buffers(pa.array([*texts, *(s for _, s in swapped)])))
+    raw, ends = text_buffers(pa.array([*texts, *(s for _, s in swapped)]))
+    found = [(a, *word_sets(raw[ends[a] : ends[b]], ends[a : b + 1] - ends[a])) for a, b in blocks(ends)]
+    rows, words = (np.concatenate(c) for c in ([a + of for a, of, _ in found], [w for _, _, w in found]))
     n, y = len(texts), np.array(labels, float)
     known, column = np.unique(words, return_inverse=True)
     own = rows < n
