@@ -27,3 +27,10 @@ def ranked(df: DataFrame, order: list[Column], name: str = "rank", partitions: i
     offsets = sizes.select("_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     out = local.join(F.broadcast(offsets), "_slice")
     return out.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int")).drop("_slice", "_pos", "_offset")
+
+
+def best_of_each(df: DataFrame, keys: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in a total order, with their rank from
+    1. Spark cuts every group to ``k`` rows per task before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(name, place).where(F.col(name) <= int(k))

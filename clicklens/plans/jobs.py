@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicklens.config import output_root
+from clicklens.config import materialize, output_root, prepare_session
 from clicklens.operators.actions import normalize_actions, quarantined_actions
 from clicklens.operators.sampling import (
     BROADCAST_SAMPLE_LIMIT,
     session_detail_rows,
     session_sample_rows,
 )
+from clicklens.operators.shoppers import city_top_products
 from clicklens.operators.text import word_count
 from clicklens.plans.inputs import ShopData, TaskError
 from clicklens.plans.reports import (
+    all_task_page_conversion,
     all_task_session_reports,
+    task_category_sessions,
     task_page_conversion,
     task_sample,
     task_session_report,
@@ -32,6 +35,8 @@ from clicklens.sinks.tables import (
     table_location,
 )
 from clicklens.sources.tables import read_typed_actions, scan_text
+from clicklens.streaming.ad_clicks import click_log, distinct_clicks
+from clicklens.streaming.blacklist import province_top_ads
 
 SESSION_AGGREGATE_STAT = "session_aggregate_stat"
 SESSION_RANDOM_EXTRACT = "session_random_extract"
@@ -42,6 +47,10 @@ ACTION_QUARANTINE = "action_quarantine"
 REJECTED_TASKS = "rejected_tasks"
 TYPED_ACTIONS = "actions"
 WORD_COUNTS = "word_count"
+TOP_CATEGORY_SESSION = "top_category_session"
+REJECTED_PAGE_TASKS = "rejected_page_tasks"
+CITY_TOP_PRODUCTS = "city_top_products"
+PROVINCE_TOP_ADS = "province_top_ads"
 
 
 def _root(spark: SparkSession, out_root: str | None) -> str:
@@ -160,6 +169,55 @@ def page_conversion_job(
     return _store_task(task_page_conversion(data, crit), root, PAGE_CONVERSION_RATE, crit.task_id)
 
 
+def session_funnel_by_task(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
+    """Page conversion of every page task in one run, stored in
+    ``page_conversion_rate``; tasks without a usable flow are listed in
+    ``rejected_page_tasks``."""
+    root = _root(spark, out_root)
+    rates, rejected = all_task_page_conversion(ShopData(spark, data_dir, typed_actions))
+    rejected.write.mode("overwrite").parquet(table_location(root, REJECTED_PAGE_TASKS))
+    rates = materialize(rates)
+    replace_task_partitions(rates, root, PAGE_CONVERSION_RATE)
+    stored = read_task_rows(spark, root, PAGE_CONVERSION_RATE, rates.schema)
+    return stored.join(rates.select("task_id").distinct(), "task_id", "left_semi")
+
+
+def top_category_sessions_job(
+    spark: SparkSession, data_dir: str, task_id: int, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
+    """The sessions that clicked most in each top category of a task's cohort,
+    stored in ``top_category_session``."""
+    data = ShopData(spark, data_dir, typed_actions)
+    crit = data.require_criteria(task_id)
+    root = _root(spark, out_root)
+    return _store_task(task_category_sessions(data, crit), root, TOP_CATEGORY_SESSION, crit.task_id)
+
+
+def _store_whole(df: DataFrame, root: str, table: str) -> DataFrame:
+    path = table_location(root, table)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def city_top_products_job(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
+    """The most clicked products of each request city, stored in ``city_top_products``."""
+    data = ShopData(spark, data_dir, typed_actions)
+    best = city_top_products(data.actions(), data.table("product_info"))
+    return _store_whole(best, _root(spark, out_root), CITY_TOP_PRODUCTS)
+
+
+def province_top_ads_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The most clicked ads per day and province without the clicks of
+    blacklisted users, stored in ``province_top_ads``."""
+    prepare_session(spark)
+    best = province_top_ads(distinct_clicks(click_log(spark, data_dir)))
+    return _store_whole(best, _root(spark, out_root), PROVINCE_TOP_ADS)
+
+
 def word_count_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Word counts over document lines, stored in (and read back from) the
     ``word_count`` folder, replacing earlier output."""

@@ -17,7 +17,7 @@ from clicklens.config import materialize, output_root, prepare_session, source_t
 from clicklens.operators import actions as act
 from clicklens.operators import categories as cat
 from clicklens.operators import cohort as coh
-from clicklens.operators import pages, products, sampling, stats
+from clicklens.operators import pages, products, sampling, shoppers, stats
 from clicklens.operators import sessions as ses
 from clicklens.operators.packed import packed_session_lines
 from clicklens.operators.text import word_count as count_words
@@ -33,7 +33,7 @@ from clicklens.sinks.tables import (
 )
 from clicklens.sources import packed as packed_source
 from clicklens.sources import tables as src
-from clicklens.streaming import ad_clicks
+from clicklens.streaming import ad_clicks, blacklist
 
 # Default parameters of the named queries.
 DATE_RANGE = (dt.date(2025, 3, 10), dt.date(2025, 3, 20))
@@ -287,6 +287,21 @@ def product_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_status(src.read_table(spark, data_dir, "product_info"))
 
 
+# Shoppers ---------------------------------------------------------------------
+
+
+def search_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shoppers.search_keyword_report(_data(spark, data_dir).actions())
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shoppers.products_bought_together(_data(spark, data_dir).actions())
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shoppers.user_retention(_data(spark, data_dir).actions())
+
+
 # Session dumps --------------------------------------------------------------
 
 
@@ -368,8 +383,9 @@ def action_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.action_log_ingest_job(spark, data_dir, _run_root(spark, data_dir, "ingest"))
 
 
-def _first_task(data: ShopData, need_flow: bool = False) -> int:
-    params = data.task_parameters().where("valid")
+def _first_task(data: ShopData, need_flow: bool = False, task_type: str | None = None) -> int:
+    tasks = data.tasks() if task_type is None else data.tasks().where(F.col("task_type") == task_type)
+    params = coh.task_parameters(tasks).where("valid")
     if need_flow:
         params = params.where(F.size("target_page_flow") >= 2)
     row = params.agg(F.min("task_id").alias("t")).collect()[0]
@@ -402,6 +418,23 @@ def page_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.page_conversion_job(spark, data_dir, _first_task(data, need_flow=True), _run_root(spark, data_dir, "jobs"))
 
 
+def session_funnel_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.session_funnel_by_task(spark, data_dir, _run_root(spark, data_dir, "all_tasks"))
+
+
+def top_category_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    task = _first_task(_data(spark, data_dir), task_type="category")
+    return jobs.top_category_sessions_job(spark, data_dir, task, _run_root(spark, data_dir, "jobs"))
+
+
+def city_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.city_top_products_job(spark, data_dir, _run_root(spark, data_dir, "jobs"))
+
+
+def province_top_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.province_top_ads_job(spark, data_dir, _run_root(spark, data_dir, "jobs"))
+
+
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return jobs.word_count_job(spark, data_dir, _run_root(spark, data_dir, "jobs"))
@@ -445,3 +478,8 @@ def ad_click_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return ad_clicks.unique_users_per_ad(ad_clicks.distinct_clicks(ad_clicks.click_log(spark, data_dir)))
+
+
+def ad_click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = ad_clicks.read_click_stream(spark, data_dir)
+    return blacklist.run_blacklist(spark, messages, _stream_root(spark, data_dir, "ad_click_blacklist"))

@@ -18,9 +18,10 @@ from clicklens.operators.cohort import (
     session_cohort,
     task_parameters,
 )
-from clicklens.operators.pages import page_conversion
+from clicklens.operators.pages import page_conversion, page_conversion_by_task
 from clicklens.operators.sampling import stratified_session_sample
 from clicklens.operators.sessions import merge_session_partials, session_day_partials
+from clicklens.operators.shoppers import category_top_sessions
 from clicklens.operators.stats import ratios_from_counters, session_stat_ratios
 from clicklens.plans.inputs import ShopData
 from clicklens.schemas import PROFILE_COLUMNS, STEP_BUCKETS, VISIT_BUCKETS
@@ -67,6 +68,26 @@ def task_page_conversion(data: ShopData, crit: TaskCriteria) -> DataFrame:
     return conv.select(F.lit(crit.task_id).cast("bigint").alias("task_id"), "*")
 
 
+def all_task_page_conversion(data: ShopData) -> tuple[DataFrame, DataFrame]:
+    """(rates, rejected): the page conversion of every page task along its own
+    flow and dates, and the tasks without a usable flow with the reason."""
+    params = task_parameters(data.tasks().where(F.col("task_type") == "page"))
+    reason = F.when(~F.col("valid"), "invalid parameters").when(
+        F.coalesce(F.size("target_page_flow") < 2, F.lit(True)), "no page flow of two or more pages"
+    )
+    judged = params.withColumn("reason", reason)
+    tasks = judged.where("reason IS NULL").select("task_id", "start_date", "end_date", "target_page_flow")
+    return page_conversion_by_task(data.actions(), tasks), judged.where("reason IS NOT NULL").select("task_id", "reason")
+
+
+def task_category_sessions(data: ShopData, crit: TaskCriteria, k: int = 10) -> DataFrame:
+    """The sessions of the cohort that clicked most in each of its top categories."""
+    columns = ["session_id", "click_category_id", "click_product_id", "order_category_ids", "pay_category_ids"]
+    actions = materialize(task_cohort_actions(data, crit).select(*columns))
+    best = category_top_sessions(actions, top_categories(category_action_counts(actions), 10), k)
+    return best.select(F.lit(crit.task_id).cast("bigint").alias("task_id"), "*")
+
+
 def _bucket_index(value, buckets):
     """Index of the bucket holding ``value``, or null when it is in none."""
     expr = None

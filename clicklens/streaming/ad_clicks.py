@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.config import prepare_session
@@ -161,10 +162,11 @@ def read_click_folder(spark: SparkSession, path: str, files_per_trigger: int = 6
     return spark.readStream.schema(AD_CLICK_LOG).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table of the stream as it stands; without rows before its first write."""
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of the stream as it stands, with the columns of ``schema``; without rows before its first write."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        found = spark.read.schema(schema).parquet(path)
+        return found.select([c for c in found.columns if c in T.StructType.fromDDL(schema).names])
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
@@ -178,7 +180,7 @@ def _store_clicks(batch: DataFrame, batch_id: int, root: str) -> None:
     part = F.concat_ws("-", "kafka_partition", F.floor(F.col("msg_offset") / OFFSET_RANGE)).alias("range")
     clicks = distinct_clicks(batch).select("*", part)
     ranges = [r.range for r in batch.select(part).distinct().collect()]
-    earlier = _stored(spark, f"{root}/clicks", f"{CLICK_SCHEMA}, range string, batch bigint")
+    earlier = stored_table(spark, f"{root}/clicks", f"{CLICK_SCHEMA}, range string, batch bigint")
     earlier = earlier.where(F.col("range").isin(ranges) & (F.col("batch") < batch_id))
     new = clicks.join(earlier, ["kafka_partition", "msg_offset"], "left_anti").withColumn("batch", F.lit(batch_id))
     (
@@ -190,41 +192,54 @@ def _store_clicks(batch: DataFrame, batch_id: int, root: str) -> None:
     )
 
 
-def _batch_writer(root: str, counts: Callable[[DataFrame], DataFrame] | None) -> Callable[[DataFrame, int], None]:
+def _batch_writer(
+    root: str,
+    counts: Callable[[DataFrame], DataFrame] | None,
+    follow_up: Callable[[DataFrame, int, str], None] | None,
+) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         _store_clicks(batch, batch_id, root)
         malformed_messages(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        stored = stored_table(batch.sparkSession, f"{root}/clicks", f"{CLICK_SCHEMA}, range string, batch bigint")
+        own = stored.where(F.col("batch") == batch_id)
         if counts is not None:
-            own = _stored(batch.sparkSession, f"{root}/clicks", f"{CLICK_SCHEMA}, range string, batch bigint")
-            counts(own.where(F.col("batch") == batch_id)).write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
+            counts(own).write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
+        if follow_up is not None:
+            follow_up(own, batch_id, root)
 
     return write
 
 
 def start_clicks(
-    messages: DataFrame, root: str, counts: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True
+    messages: DataFrame,
+    root: str,
+    counts: Callable[[DataFrame], DataFrame] | None = None,
+    available_now: bool = True,
+    follow_up: Callable[[DataFrame, int, str], None] | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps the tables under ``root`` current: clicks,
     quarantine and, with a function such as :func:`hourly_click_counts`, counts. The
     checkpoint lies beside them, since it is only right for these tables.
+    ``follow_up(clicks, batch_id, root)`` can keep further tables; it gets the batch's new clicks
+    and must give the same result when a batch is replayed.
     With ``available_now`` it processes what is available and stops."""
-    writer = messages.writeStream.foreachBatch(_batch_writer(root, counts)).option("checkpointLocation", f"{root}/checkpoint")
+    writer = messages.writeStream.foreachBatch(_batch_writer(root, counts, follow_up)).option("checkpointLocation", f"{root}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_clicks(spark: SparkSession, root: str) -> DataFrame:
     """All typed clicks stored so far."""
-    return _stored(spark, f"{root}/clicks", CLICK_SCHEMA)
+    return stored_table(spark, f"{root}/clicks", CLICK_SCHEMA)
 
 
 def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
     """All malformed messages so far."""
-    return _stored(spark, f"{root}/quarantine", "kafka_partition int, msg_offset bigint, ingest_time timestamp, value string")
+    return stored_table(spark, f"{root}/quarantine", "kafka_partition int, msg_offset bigint, ingest_time timestamp, value string")
 
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """The result table as it stands: the counts of all batches added up."""
-    batches = _stored(spark, f"{root}/counts", COUNT_SCHEMA)
+    batches = stored_table(spark, f"{root}/counts", COUNT_SCHEMA)
     return batches.groupBy("window_start", "window_end", "province", "city", "ad_id").agg(F.sum("clicks").alias("clicks"))
 
 
