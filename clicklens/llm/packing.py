@@ -11,6 +11,10 @@ packed by the linear grouping scheme for bin packing:
 3. The actual pieces take the places of the rounded ones, longest first.
 4. Small pieces go, longest first, to the sequence in which they leave the least room.
 
+Few groups waste room where most pieces are large, many can miss good configurations. So
+plans are made for several numbers of groups, and one that places every piece by step 4
+alone, at its exact length. The one with the fewest sequences counts.
+
 The plan is made from the number of pieces of each length, so its size depends on the sequence
 length and not on the number of documents. It names ranges of pieces and
 of sequences; Spark numbers the pieces of each length and looks up their places.
@@ -33,6 +37,8 @@ from clicklens.llm.tokens import WordTokenizer
 
 SEQUENCE = 4096
 END_ID = 1
+#: Numbers of groups that are tried; without groups every piece is placed as a small one.
+GROUPS = (0, 12, 60)
 
 
 @dataclass
@@ -64,17 +70,22 @@ def fullest(sizes: list[int], left: list[int], room: int) -> list[int]:
     return taken
 
 
-def make_plan(counts: dict[int, int], room: int = SEQUENCE, groups: int = 12, small: int = 3) -> Plan:
-    """Places for counts[length] pieces of each length. Pieces over room / small
-    are large and are rounded to at most `groups` sizes."""
+def make_plan(counts: dict[int, int], room: int = SEQUENCE) -> Plan:
+    """Places for counts[length] pieces of each length, in as few sequences as any of GROUPS gives."""
+    return min((grouped_plan(counts, room, groups) for groups in GROUPS), key=lambda plan: plan.sequences)
+
+
+def grouped_plan(counts: dict[int, int], room: int, groups: int, small: int = 3) -> Plan:
+    """A plan in which pieces over room / small are large and are rounded to at
+    most `groups` sizes; with no groups none is large."""
     plan = Plan()
     runs = [[length, 0, counts[length]] for length in sorted(counts, reverse=True) if counts[length]]
     if runs and runs[0][0] == room:
         plan.moves.append((room, 0, runs[0][2], 0, 0))
         plan.sequences = runs.pop(0)[2]
-    large = [r for r in runs if r[0] * small > room]
+    large = [r for r in runs if groups and r[0] * small > room]
     # Groups of equal size; a length can lie in two of them.
-    share, queues, sizes = -(-sum(r[2] for r in large) // groups), [], []
+    share, queues, sizes = -(-sum(r[2] for r in large) // max(groups, 1)), [], []
     for length, first, last in large:
         while first < last:
             if not queues or sum(b - a for _, a, b in queues[-1]) == share:

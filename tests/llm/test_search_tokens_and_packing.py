@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from bisect import bisect_left, insort
 from collections import defaultdict
 from pathlib import Path
 
@@ -61,6 +62,23 @@ def test_plans_are_gapless_and_tight(room):
         assert len(used) == plan.sequences <= 1.02 * sum(k * v for k, v in counts.items()) / room + 2
 
 
+@pytest.mark.parametrize("shortest, longest", [(1, 4096), (1400, 4000)])
+def test_plans_of_large_pieces_need_no_more_sequences_than_best_fit(shortest, longest):
+    drawn = np.random.default_rng(0).integers(shortest, longest + 1, 12000)
+    rooms = []
+    for length in sorted(drawn.tolist(), reverse=True):
+        at = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(at) if at < len(rooms) else 4096) - length)
+    lengths, sizes = np.unique(drawn, return_counts=True)
+    plan = packing.make_plan(dict(zip(lengths.tolist(), sizes.tolist())), 4096)
+    used = np.zeros(plan.sequences, int)
+    for length, first, last, sequence, offset in plan.moves:
+        assert (used[sequence : sequence + last - first] == offset).all()
+        used[sequence : sequence + last - first] += length
+    assert used.sum() == drawn.sum() and used.max() <= 4096
+    assert plan.sequences <= len(rooms)
+
+
 def test_packed_documents_hold_the_library_ids(spark, made_up_docs):
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text("utf-8")
     library = Tokenizer.from_str(definition)
