@@ -79,10 +79,13 @@ def swap_identities(text: str, groups: tuple[tuple[str, ...], ...] = IDENTITY_TE
 def train(
     texts: list[str], labels: list[int], groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     penalty: float = 1.0, least_contrast: float = 4.0, epochs: int = 30, shrink: float = 0.002,
+    share: float | None = None,
 ) -> WordModel:
     """Fits the weights by proximal gradient steps. Only words whose share of toxic texts differs
     from that of other texts by `least_contrast` standard errors get one; `shrink` pulls weak
-    ones to zero. Without labels the score is 0 for every text, with one label value close to it."""
+    ones to zero. `share` is that of toxic texts among all from which these were drawn (default:
+    as here); both label values get the weight that they have there. Without labels the score is 0
+    for every text, with one label value close to it."""
     if not texts:
         return WordModel(np.zeros(0, np.int64), np.zeros(0), -30.0)
     swapped = [(k, s) for k, t in enumerate(texts) if (s := swap_identities(t, groups)) != t]
@@ -94,8 +97,10 @@ def train(
     own = rows < n
     seen = np.array([np.bincount(column[own & (np.append(y, np.zeros(len(swapped)))[rows] == v)], minlength=len(known)) for v in (0, 1)])
     of = np.maximum([[n - y.sum()], [y.sum()]], 1)
-    share = seen.sum(0) / n
-    contrast = np.abs(np.diff(seen / of, axis=0)[0]) / np.sqrt(np.maximum(share * (1 - share), 1 / n**2) * (1 / of).sum())
+    common = seen.sum(0) / n
+    contrast = np.abs(np.diff(seen / of, axis=0)[0]) / np.sqrt(np.maximum(common * (1 - common), 1 / n**2) * (1 / of).sum())
+    drawn = y.mean()
+    balance = np.ones(n) if share is None or drawn in (0, 1) else np.where(y == 1, share / drawn, (1 - share) / (1 - drawn))
     used = np.isin(column, np.flatnonzero(contrast >= least_contrast))
     rows, (known, column) = rows[used], np.unique(words[used], return_inverse=True)
     original = np.array([k for k, _ in swapped], int)
@@ -113,7 +118,7 @@ def train(
             of = np.repeat(np.arange(len(chosen)), sizes)
             sums = np.bincount(of, weights[column[at]], len(chosen)) + bias
             error = np.zeros(len(chosen))
-            error[: len(part)] = (1 / (1 + np.exp(-np.clip(sums[: len(part)], -30, 30))) - y[part]) / len(part)
+            error[: len(part)] = (1 / (1 + np.exp(-np.clip(sums[: len(part)], -30, 30))) - y[part]) * balance[part] / len(part)
             if len(pairs):
                 apart = penalty * 2 * (sums[len(part) : len(part) + len(pairs)] - sums[len(part) + len(pairs) :]) / len(part)
                 error[len(part) :] = np.concatenate([apart, -apart])
@@ -129,8 +134,13 @@ def train(
 
 
 def learn(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> WordModel:
-    """A model of labels.toxic from at most about `rows` documents of either value."""
-    return train(*training_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), rows))
+    """A model of labels.toxic from at most about `rows` documents of either value.
+
+    Both values weigh as much as among all labels that may be learned from, so
+    that a score means the same for small and large tables."""
+    sample = training_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), rows)
+    share = labels.where(~held_out(F.col("doc_id"))).agg(F.avg("toxic")).first()[0]
+    return train(*sample, share=share)
 
 
 def score(docs: DataFrame, model: WordModel, threshold: float = 0.3) -> DataFrame:

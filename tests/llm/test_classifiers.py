@@ -67,6 +67,14 @@ def test_swapped_identities_hardly_change_a_toxicity_score():
     assert toxicity.swap_identities("Women and men") == "men and girls"
 
 
+def test_toxicity_scores_do_not_depend_on_the_size_of_the_sample(spark):
+    """Where words tell nothing, the score is the share of toxic labels."""
+    rows = [(k, f"alpha beta {k}", int(k % 10 == 0)) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for size in (150, 3000):
+        assert abs(toxicity.learn(docs, docs, size).scores(pa.array(["alpha beta"]))[0] - 0.1) < 0.04
+
+
 def test_languages_hold_out(corpus):
     found = language.identify(corpus.withColumn("score", F.lit(1)), language.learn(corpus, 200))
     named = found.join(corpus.select("doc_id", "lang").distinct(), "doc_id")
