@@ -5,7 +5,8 @@ which can overlap: anything built like an address around an at sign, and runs of
 kind of number. Boosted trees judge a proposal by its format and the words before it, and
 those above a calibrated threshold are added where they meet no strict span.
 
-No labels are needed. The strict finds of a bounded sample are the right answers, also rewritten in ways
+No labels are needed. The strict finds of a bounded sample, for which kinds that are rare in it are
+looked up in all documents, are the right answers, also rewritten in ways
 that the patterns miss; the same finds with a wrong check digit or part, and all other
 proposals, are the wrong ones.
 """
@@ -21,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.config import materialize
 from clicklens.llm.boosting import Tree, fit, probability
-from clicklens.llm.tables import map_batches, training_sample
+from clicklens.llm.tables import held_out, map_batches, training_sample
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -178,9 +180,33 @@ def train(texts: list[str], precision: float = 0.99) -> SpanModel:
     return SpanModel(trees, thresholds)
 
 
-def learn(docs: DataFrame, rows: int = 6000) -> SpanModel:
-    """A model from at most about `rows` documents that are not held out."""
-    return train(training_sample(docs, docs.select("doc_id", F.lit(1).alias("label")), rows)[0])
+def holding(docs: DataFrame, kinds: list[str]) -> DataFrame:
+    """(doc_id, label) for each of `kinds` of which a document has a strict find."""
+
+    def one_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [(d, k) for d, t in zip(batch.column(0).to_pylist(), batch.column(1)) for k in {s[0] for s in strict_spans(t.as_py())} if k in kinds]
+        ids, labels = zip(*found) if found else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(labels, pa.string())], ["doc_id", "label"])
+
+    known = docs.where(F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
+    return map_batches(known.select(F.col("doc_id").cast("long"), "text"), one_batch, "doc_id long, label string")
+
+
+def learn(docs: DataFrame, rows: int = 6000, each: int = 50) -> SpanModel:
+    """A model from at most about `rows` documents that are not held out. Kinds that fewer
+    than `each` of them hold are looked up in all documents, and about `each` that hold one are added."""
+    texts = training_sample(docs, docs.select("doc_id", F.lit(1).alias("label")), rows)[0]
+    held = [{s[0] for s in strict_spans(t)} for t in texts]
+    rare = [k for k in KINDS if sum(k in own for own in held) < each]
+    if rare:
+        seen = set(texts)
+        # One kind at a time, since a sample takes each document for one label only.
+        where = materialize(holding(docs, rare))
+        for kind in rare:
+            more = training_sample(docs, where.where(F.col("label") == kind), each)[0]
+            texts += [t for t in dict.fromkeys(more) if t not in seen]
+            seen.update(more)
+    return train(texts)
 
 
 def listed(spans: list[Span]) -> str:

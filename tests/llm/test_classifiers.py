@@ -104,6 +104,14 @@ def test_strict_spans_follow_the_patterns():
     assert spans("a@b.c@d.e @x.y 1.2.3.256, 4539 1488 0343 6468, +12 34") == [("email", 0, 5)]
 
 
+def test_rare_kinds_are_learned_from_all_documents(spark):
+    """Addresses made up here, in one of 100 documents."""
+    rows = [(k, f"alpha beta u{k}@mail.example.org gamma" if k % 100 == 0 else f"alpha {k} gamma") for k in range(4000)]
+    model = personal_data.learn(spark.createDataFrame(rows, "doc_id long, text string"), 100)
+    text = "alpha beta bob (at) mail.example.org gamma"
+    assert [text[b:e] for _, b, e in model.spans(text)[1]] == ["bob (at) mail.example.org"]
+
+
 def test_personal_data_is_found_and_replaced(spark):
     rng = random.Random(2)
     rows = []
