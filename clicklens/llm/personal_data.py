@@ -1,8 +1,8 @@
 """Personal data in text: e-mail addresses, IP addresses, card and phone numbers.
 
 Strict patterns find the usual forms. Loose generators propose further spans,
-which can overlap: anything built like an address around an at sign, and runs of digit groups as each
-kind of number. Boosted trees judge a proposal by its format and the words before it, and
+which can overlap: anything built like an address around an at sign, four short numbers between
+spaced or bracketed dots as IP addresses, and runs of digit groups as card and as phone numbers. Boosted trees judge a proposal by its format and the words before it, and
 those above a calibrated threshold are added where they meet no strict span.
 
 No labels are needed. The strict finds of a bounded sample, for which kinds that are rare in it are
@@ -38,6 +38,9 @@ _NUMBERS = {
 _AT = re.compile(r"\s?(?:@|[(\[]at[)\]])\s?", re.IGNORECASE)
 _LOOSE_DOMAIN = re.compile(r"[\w-]+(?:\s?(?:\.|[(\[]dot[)\]])\s?[\w-]+)+", re.IGNORECASE)
 _DIGITS = re.compile(r"[+(]{0,2}[0-9](?:[\x20().\-/]{0,3}[0-9]){6,22}")
+# A space on one side of the dot only is left out: "1. 2. 3. 4" counts items.
+_DOT = r"(?:\.|\s\.\s|\s?[(\[]\s?(?:\.|dot)\s?[)\]]\s?)"
+_FOUR_PARTS = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])", re.IGNORECASE)
 _CUES = {
     "email": re.compile(r"mail|contact|write", re.IGNORECASE),
     "ip": re.compile(r"\bip\b|host|server|address", re.IGNORECASE),
@@ -80,7 +83,7 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def proposals(text: str) -> list[Span]:
-    """Everything that might be personal data, digits once for each kind of number."""
+    """Everything that might be personal data, digits as card and as phone number."""
     spans = []
     for at in _AT.finditer(text):
         domain = _LOOSE_DOMAIN.match(text, at.end())
@@ -89,8 +92,9 @@ def proposals(text: str) -> list[Span]:
             begin -= 1
         if domain and begin < at.start():
             spans.append(("email", begin, domain.end()))
+    spans += [("ip", *m.span()) for m in _FOUR_PARTS.finditer(text)]
     for m in _DIGITS.finditer(text):
-        spans += [(kind, *m.span()) for kind in KINDS[1:]]
+        spans += [(kind, *m.span()) for kind in ("card", "phone")]
     return spans
 
 
@@ -117,7 +121,8 @@ def rewritten(kind: str, found: str) -> tuple[list[str], list[str]]:
     if kind == "email":
         return [found.replace("@", " (at) "), found.replace("@", " @ "), found.replace("@", "[at]").replace(".", "[dot]")], []
     if kind == "ip":
-        return [found], [".".join(str(int(p) + 256) for p in found.split(".")), "/".join(found.split("."))]
+        dots, wrong = (" . ", "[.]", "(.)", "[dot]", " (dot) "), [str(int(p) % 256 + 256) for p in found.split(".")]
+        return [found, *(found.replace(".", d) for d in dots)], [d.join(wrong) for d in (".", *dots)]
     if kind == "card":
         fours = [digits[k : k + 4] for k in range(0, len(digits), 4)]
         wrong = digits[:-1] + str((int(digits[-1]) + 1) % 10)

@@ -112,6 +112,17 @@ def test_rare_kinds_are_learned_from_all_documents(spark):
     assert [text[b:e] for _, b, e in model.spans(text)[1]] == ["bob (at) mail.example.org"]
 
 
+def test_spaced_and_bracketed_ip_addresses_are_found():
+    """Addresses made up here."""
+    rng = random.Random(3)
+    texts = [f"alpha {k} beta {'.'.join(str(rng.randrange(256)) for _ in range(4))} gamma" for k in range(300)]
+    model = personal_data.train(texts)
+    for found in ("10 . 0 . 0 . 1", "192[.]168[.]1[.]1", "192 . 168 . 10 . 21", "10 (dot) 20 (dot) 30 (dot) 40"):
+        assert personal_data.redact(f"alpha beta {found} gamma", model.spans(f"alpha beta {found} gamma")[1]) == "alpha beta <ip> gamma"
+    for other in ("300 . 400 . 500 . 600", "1. 2. 3. 4", "10 . 20 . 30"):
+        assert model.spans(f"alpha beta {other} gamma")[1] == []
+
+
 def test_personal_data_is_found_and_replaced(spark):
     rng = random.Random(2)
     rows = []
