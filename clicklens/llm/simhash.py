@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.config import materialize
@@ -54,14 +54,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row; the 64 bits are held in a long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, also: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fingerprint) of every row, and the columns `also` of type long; the 64 bits are held in a long."""
 
     def one_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]], ["doc_id", "fingerprint", *also])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), one_batch, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *also))
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text", *also), one_batch, schema)
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
@@ -126,6 +127,13 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, part_rows: int = 409
     return compare_tiles(tiles(members, part_rows), linked, "a long, b long")
 
 
+def grouped(prints: DataFrame, least: Column, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint with `root`, which names its group, and `low`, the smallest `least` of its rows."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(least).alias("low")))
+    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("id", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups documents (doc_id, text) whose fingerprints are connected.
 
@@ -135,21 +143,20 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BIT
     group that has no id at all gets a null component_id. Other columns are
     not read."""
     prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low")))
-    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("id", "fingerprint")
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    lowest = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
-    members = grouped.select("fingerprint", "root").join(lowest, "root").select("fingerprint", "component_id")
+    groups = grouped(prints, F.col("doc_id"), max_bits)
+    lowest = groups.groupBy("root").agg(F.min("low").alias("component_id"))
+    members = groups.select("fingerprint", "root").join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies,
-    with all its columns. Of rows that repeat an id one stays. Rows without
-    an id cannot be told apart by it and all stay."""
-    groups = near_copies(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    """Keeps one document of every group of near copies, with all its columns: that with the
+    smallest id, or one without an id where no other is left. Different texts
+    that share an id are different documents."""
+    own = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(0))).withColumn("_hash", F.xxhash64("doc_id", "text"))
+    least = F.struct(F.col("doc_id").isNull().alias("unnamed"), "_id", "_hash")
+    groups = grouped(fingerprints(own, shingle_words, ("_id", "_hash")), least, max_bits)
+    kept = groups.groupBy("root").agg(F.min("low").alias("low")).select("low._id", "low._hash")
+    return own.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(docs.columns)

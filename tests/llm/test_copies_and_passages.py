@@ -81,6 +81,13 @@ def test_near_copies_of_odd_rows(spark, made_up_docs):
     assert simhash.near_copies(made_up_docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_or_none_are_kept_once(spark):
+    texts = [" ".join(f"{w}{k}" for k in range(30)) for w in ("alpha", "beta", "gamma")]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (None, texts[0]), (None, texts[2]), (None, texts[2])]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2])])
+
+
 def test_fingerprint_counts_repeated_shingles_and_short_texts():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
     assert simhash.fingerprint("One two") == simhash.fingerprint("one\ttwo ")
