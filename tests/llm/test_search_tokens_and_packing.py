@@ -40,6 +40,12 @@ def test_top_k_equals_all_scores(spark):
     assert search.top_k(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_different_vectors_of_one_id_are_all_searched(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [3.0, 0.0]), (1, [0.0, 2.0])]
+    found = search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, 1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2 * 256**2), (0, 1, 1, 3 * 256**2)]
+
+
 @pytest.mark.parametrize("room", [7, 40, 4096])
 def test_plans_are_gapless_and_tight(room):
     rng = np.random.default_rng(room)
