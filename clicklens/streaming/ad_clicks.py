@@ -2,8 +2,8 @@
 
 Messages arrive from a queue as ``<epoch ms> <province> <city> <user_id>
 <ad_id>``. A message's identity is its (queue partition, offset); redelivered
-copies are identical rows and are dropped. Malformed messages are set aside
-with their raw text.
+copies are identical rows and are dropped. Malformed messages, among them those
+with a time that no timestamp can hold, are set aside with their raw text.
 
 Each micro-batch writes its typed clicks, its malformed messages and its counts
 to partitions of its own. A batch that is replayed after a failure replaces
@@ -32,6 +32,8 @@ from clicklens.schemas import AD_CLICK_LOG
 from clicklens.sources.tables import read_table
 
 _MESSAGE_SHAPE = r"^[+-]?[0-9]+ [^ \t]+ [^ \t]+ [+-]?[0-9]+ [+-]?[0-9]+\z"
+#: Epoch milliseconds of the years 1 to 9999, which timestamps can hold.
+TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 WINDOW = "1 hour"
 SLIDE = "10 minutes"
 #: Offsets of one queue partition whose clicks are stored together.
@@ -60,7 +62,7 @@ def _well_formed() -> Column:
     return (
         F.col("value").isNotNull()
         & F.col("value").rlike(_MESSAGE_SHAPE)
-        & F.col("_ms").isNotNull()
+        & F.col("_ms").between(*TIME_RANGE)
         & F.col("user_id").isNotNull()
         & F.col("ad_id").isNotNull()
     )
@@ -195,7 +197,7 @@ def _store_clicks(batch: DataFrame, batch_id: int, root: str) -> None:
 def _batch_writer(
     root: str,
     counts: Callable[[DataFrame], DataFrame] | None,
-    follow_up: Callable[[DataFrame, int, str], None] | None,
+    follow_up: Callable[[DataFrame, int, str], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         _store_clicks(batch, batch_id, root)

@@ -185,6 +185,18 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert ad_clicks.current_counts(spark, root).agg(F.sum("clicks")).first()[0] == 30
 
 
+def test_times_that_no_timestamp_holds_are_set_aside_and_the_stream_goes_on(spark, scratch):
+    # Made-up messages with impossible times between two usable ones.
+    noon = dt.datetime(2025, 3, 1, 12)
+    times = [1_740_830_400_000, 2**63 - 1, -(2**63), 253_402_300_800_000, 2**70, 253_402_300_799_999]
+    folder, root = f"{scratch}/times-in", f"{scratch}/times-out"
+    for k, ms in enumerate(times):
+        b.click_messages(spark, [(0, k, noon, f"{ms} North Aby 1 2")]).coalesce(1).write.mode("append").parquet(folder)
+    clicks = ad_clicks.run_click_parsing(spark, ad_clicks.read_click_folder(spark, folder, 1), root)
+    assert sorted(r.msg_offset for r in clicks.select("msg_offset").collect()) == [0, 5]
+    assert sorted(r.msg_offset for r in ad_clicks.quarantined_messages(spark, root).collect()) == [1, 2, 3, 4]
+
+
 def test_unique_user_estimates_stay_within_bounds(spark):
     import random
 
