@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import language, packing, passages, personal_data, pieces, quality, search, simhash, toxicity, vectors
+from clicklens.config import materialize
+from clicklens.llm import language, packing, passages, personal_data, pieces, quality, search, simhash, spelling, toxicity, vectors
 from clicklens.llm.tokens import tokenizer_file
 
 
@@ -73,3 +74,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere."""
     return passages.passage_digests(table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents with the more frequent word that each may be a slip of. Every 31st word of a
+    document, chosen by a checksum, loses a letter, so that there are slips to find."""
+    words = spelling.vocabulary(table(spark, data_dir, "documents"), slip_every=31)
+    return spelling.spelling_forms(materialize(words))
