@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.config import materialize
-from clicklens.llm import language, packing, passages, personal_data, pieces, quality, search, simhash, spelling, toxicity, vectors
+from clicklens.llm import language, packing, passages, personal_data, pieces, quality, search, simhash, spelling, toxicity, vectors, whitening
 from clicklens.llm.tokens import tokenizer_file
 
 
@@ -81,3 +81,8 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     document, chosen by a checksum, loses a letter, so that there are slips to find."""
     words = spelling.vocabulary(table(spark, data_dir, "documents"), slip_every=31)
     return spelling.spelling_forms(materialize(words))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the sixteen leading principal components, each scaled to variance one."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
