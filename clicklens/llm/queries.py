@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.config import materialize
-from clicklens.llm import language, packing, passages, personal_data, pieces, quality, search, simhash, spelling, toxicity, vectors, whitening
+from clicklens.llm import language, packing, passages, personal_data, pieces, quality, scoring, search, simhash, spelling, toxicity, vectors, whitening
 from clicklens.llm.tokens import tokenizer_file
 
 
@@ -86,3 +86,8 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the sixteen leading principal components, each scaled to variance one."""
     return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a language model learned from nine tenths of them."""
+    return scoring.score_texts(table(spark, data_dir, "documents"))
