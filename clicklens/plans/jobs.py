@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from clicklens.config import materialize, output_root, prepare_session
 from clicklens.operators.actions import normalize_actions, quarantined_actions
+from clicklens.operators.durations import SUMMARY_SCHEMA, duration_percentiles, duration_summaries
 from clicklens.operators.sampling import (
     BROADCAST_SAMPLE_LIMIT,
     session_detail_rows,
@@ -51,6 +52,7 @@ TOP_CATEGORY_SESSION = "top_category_session"
 REJECTED_PAGE_TASKS = "rejected_page_tasks"
 CITY_TOP_PRODUCTS = "city_top_products"
 PROVINCE_TOP_ADS = "province_top_ads"
+DURATION_SUMMARIES = "duration_summaries"
 
 
 def _root(spark: SparkSession, out_root: str | None) -> str:
@@ -218,6 +220,18 @@ def province_top_ads_job(spark: SparkSession, data_dir: str, out_root: str | Non
     return _store_whole(best, _root(spark, out_root), PROVINCE_TOP_ADS)
 
 
+def rolling_session_report(spark: SparkSession, data_dir: str, days: int = 7, out_root: str | None = None) -> DataFrame:
+    """Percentiles of session duration over the `days` days that end with each day that has
+    sessions. The summaries are stored in ``duration_summaries``; :func:`duration_percentiles` answers
+    any other range from them without the log."""
+    path = table_location(_root(spark, out_root), DURATION_SUMMARIES)
+    duration_summaries(ShopData(spark, data_dir).profiles()).write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+    ends = stored.select("day").distinct()
+    ranges = ends.select("day", F.date_sub("day", int(days) - 1).alias("first_day"), F.col("day").alias("last_day"))
+    return duration_percentiles(stored, ranges)
+
+
 def word_count_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Word counts over document lines, stored in (and read back from) the
     ``word_count`` folder, replacing earlier output."""

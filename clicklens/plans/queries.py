@@ -17,7 +17,7 @@ from clicklens.config import materialize, output_root, prepare_session, source_t
 from clicklens.operators import actions as act
 from clicklens.operators import categories as cat
 from clicklens.operators import cohort as coh
-from clicklens.operators import pages, products, sampling, shoppers, stats
+from clicklens.operators import attribution, pages, products, sampling, shoppers, stats
 from clicklens.operators import sessions as ses
 from clicklens.operators.packed import packed_session_lines
 from clicklens.operators.text import word_count as count_words
@@ -33,7 +33,8 @@ from clicklens.sinks.tables import (
 )
 from clicklens.sources import packed as packed_source
 from clicklens.sources import tables as src
-from clicklens.streaming import ad_clicks, blacklist
+from clicklens.streaming import ad_clicks, blacklist, conversions
+from clicklens.streaming import visits as visit_stream
 
 # Default parameters of the named queries.
 DATE_RANGE = (dt.date(2025, 3, 10), dt.date(2025, 3, 20))
@@ -483,3 +484,31 @@ def ad_unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = ad_clicks.read_click_stream(spark, data_dir)
     return blacklist.run_blacklist(spark, messages, _stream_root(spark, data_dir, "ad_click_blacklist"))
+
+
+def click_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return ad_clicks.click_cube(ad_clicks.distinct_clicks(ad_clicks.click_log(spark, data_dir)))
+
+
+def last_ad_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    payments = act.pay_actions(_data(spark, data_dir).actions())
+    return attribution.last_ad_before_purchase(payments, ad_clicks.parse_clicks(ad_clicks.click_log(spark, data_dir)))
+
+
+def orders_after_ad_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = ad_clicks.read_click_stream(spark, data_dir)
+    payments = conversions.read_payment_stream(spark, data_dir)
+    return conversions.run_conversions(spark, messages, payments, _stream_root(spark, data_dir, "orders_after_ad_click"))
+
+
+# Visits -----------------------------------------------------------------------
+
+
+def visits_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = visit_stream.read_action_stream(spark, f"{data_dir.rstrip('/')}/user_visit_action.parque[t]")
+    return visit_stream.run_visits(spark, log, _run_root(spark, data_dir, "visits_by_gap"))
+
+
+def rolling_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.rolling_session_report(spark, data_dir, out_root=_run_root(spark, data_dir, "jobs"))

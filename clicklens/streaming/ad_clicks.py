@@ -146,6 +146,19 @@ def unique_users_per_ad(clicks: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
+def click_cube(clicks: DataFrame) -> DataFrame:
+    """Clicks and distinct users for every combination of day, province, city and
+    ad, with all subtotals; null stands for all values of a column.
+
+    Clicks are first counted per combination and user, so that the sixteen
+    groupings multiply these counts and not the clicks."""
+    keys = ["day", "province", "city", "ad_id"]
+    counts = clicks.groupBy(F.to_date("event_time").alias("day"), *keys[1:], "user_id").agg(F.count("*").alias("clicks"))
+    cube = counts.cube(*keys).agg(F.sum("clicks").alias("clicks"), F.count_distinct("user_id").alias("users"))
+    # The grand total of an empty log is a row without clicks.
+    return cube.where("clicks > 0")
+
+
 # Streaming ------------------------------------------------------------------
 
 
