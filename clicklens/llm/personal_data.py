@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +33,8 @@ KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _NUMBERS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # A match can only begin where a run of digits does, which keeps long runs cheap.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -51,6 +54,30 @@ _CUES = {
 Span = tuple[str, int, int]
 
 
+class Covered:
+    """The parts of a text that spans cover, in order."""
+
+    def __init__(self, spans: Iterable[Span] = ()) -> None:
+        self.begins: list[int] = []
+        self.ends: list[int] = []
+        for _, begin, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and begin < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.begins.append(begin)
+                self.ends.append(end)
+
+    def meets(self, span: Span) -> bool:
+        at = bisect_left(self.begins, span[2])
+        return at > 0 and self.ends[at - 1] > span[1]
+
+    def add(self, span: Span) -> None:
+        """Adds a span that meets none so far."""
+        at = bisect_left(self.begins, span[1])
+        self.begins.insert(at, span[1])
+        self.ends.insert(at, span[2])
+
+
 def luhn(digits: str) -> bool:
     """True if the last digit is the right check digit."""
     double = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
@@ -60,7 +87,7 @@ def luhn(digits: str) -> bool:
 def _valid(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in found.split(".")))
     return 16 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
 
@@ -88,7 +115,7 @@ def proposals(text: str) -> list[Span]:
     for at in _AT.finditer(text):
         domain = _LOOSE_DOMAIN.match(text, at.end())
         begin = at.start()
-        while begin > max(0, at.start() - 64) and text[begin - 1] in _LOCAL:
+        while begin > 0 and text[begin - 1] in _LOCAL:
             begin -= 1
         if domain and begin < at.start():
             spans.append(("email", begin, domain.end()))
@@ -139,7 +166,8 @@ class SpanModel:
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
         """The strict spans, and all: with the added ones, in the same order."""
         base = strict_spans(text)
-        new = [s for s in proposals(text) if s[0] in self.trees and not any(s[1] < e and b < s[2] for _, b, e in base)]
+        strict = Covered(base)
+        new = [s for s in proposals(text) if s[0] in self.trees and not strict.meets(s)]
         if not new:
             return base, base
         scored = []
@@ -148,10 +176,11 @@ class SpanModel:
             if own:
                 chance = probability(self.trees[kind], np.array([features(text, s) for s in own], float))
                 scored += [(-c, s) for c, s in zip(chance, own) if c >= self.thresholds[kind]]
-        added: list[Span] = []
+        added, taken = [], Covered()
         for _, s in sorted(scored):
-            if not any(s[1] < e and b < s[2] for _, b, e in added):
+            if not taken.meets(s):
                 added.append(s)
+                taken.add(s)
         return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 
@@ -161,8 +190,9 @@ def train(texts: list[str], precision: float = 0.99) -> SpanModel:
     rows: dict[str, list[tuple[list[float], int, bool]]] = {k: [] for k in KINDS}
     for number, text in enumerate(texts):
         strict = strict_spans(text)
+        found = {kind: Covered(s for s in strict if s[0] == kind) for kind in KINDS}
         for span in proposals(text):
-            right = any(k == span[0] and b < span[2] and span[1] < e for k, b, e in strict)
+            right = found[span[0]].meets(span)
             rows[span[0]].append((features(text, span), right, number % 3 == 0))
         for kind, begin, end in strict:
             for right, forms in zip((1, 0), rewritten(kind, text[begin:end])):
