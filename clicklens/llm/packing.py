@@ -5,15 +5,12 @@ packed by the linear grouping scheme for bin packing:
 
 1. Large pieces, ordered by length, form groups of equal size; each length is
    rounded up to the longest of its group, which leaves a few sizes.
-2. A configuration says how many pieces of each size share a sequence. The
-   fullest one that the remaining pieces allow is used as often as they last,
-   until all large pieces are placed.
+2. A configuration says how many pieces of each size share a sequence. For the
+   largest size that is left, the fullest one with it is used as often as the remaining pieces allow, until half
+   of the large pieces are placed.
 3. The actual pieces take the places of the rounded ones, longest first.
-4. Small pieces go, longest first, to the sequence in which they leave the least room.
-
-Few groups waste room where most pieces are large, many can miss good configurations. So
-plans are made for several numbers of groups, and one that places every piece by step 4
-alone, at its exact length. The one with the fewest sequences counts.
+4. All other pieces go, longest first, to the sequence in which they leave the least room. Among them are the
+   large ones without a partner and the middle sizes, where rounding would keep apart what just fits together.
 
 The plan is made from the number of pieces of each length, so its size depends on the sequence
 length and not on the number of documents. It names ranges of pieces and
@@ -37,8 +34,9 @@ from clicklens.llm.tokens import WordTokenizer
 
 SEQUENCE = 4096
 END_ID = 1
-#: Numbers of groups that are tried; without groups every piece is placed as a small one.
-GROUPS = (0, 12, 60)
+#: Groups of large pieces, and the share of these that is placed by groups.
+GROUPS = 60
+GROUPED = 0.5
 
 
 @dataclass
@@ -52,40 +50,36 @@ class Plan:
 
 def fullest(sizes: list[int], left: list[int], room: int) -> list[int]:
     """How many pieces of each size (at most those left) fill `room` best."""
-    best = np.full(room + 1, -1)
+    # For each total that can be reached, the last size taken for it and how often.
+    best, used = np.full(room + 1, -1), np.zeros(room + 1, np.int64)
     best[0] = 0
-    used = np.zeros((len(sizes), room + 1), np.int64)
     for k, (size, most) in enumerate(zip(sizes, left)):
-        for total in np.flatnonzero(best >= 0):
-            for n in range(1, min(most, (room - int(total)) // size) + 1):
-                if best[total + n * size] < 0 and best[total] != k + 1:
-                    best[total + n * size] = k + 1
-                    used[k, total + n * size] = n
+        before = best >= 0
+        for n in range(1, min(most, room // size) + 1):
+            new = np.flatnonzero(before[: room + 1 - n * size] & (best[n * size :] < 0)) + n * size
+            best[new], used[new] = k + 1, n
+        if best[room] >= 0:
+            break
     total = int(np.flatnonzero(best >= 0)[-1])
     taken = [0] * len(sizes)
     while total:
         k = int(best[total]) - 1
-        taken[k] = int(used[k, total])
+        taken[k] = int(used[total])
         total -= taken[k] * sizes[k]
     return taken
 
 
-def make_plan(counts: dict[int, int], room: int = SEQUENCE) -> Plan:
-    """Places for counts[length] pieces of each length, in as few sequences as any of GROUPS gives."""
-    return min((grouped_plan(counts, room, groups) for groups in GROUPS), key=lambda plan: plan.sequences)
-
-
-def grouped_plan(counts: dict[int, int], room: int, groups: int, small: int = 3) -> Plan:
-    """A plan in which pieces over room / small are large and are rounded to at
-    most `groups` sizes; with no groups none is large."""
+def make_plan(counts: dict[int, int], room: int = SEQUENCE, groups: int = GROUPS, small: int = 3) -> Plan:
+    """Places for counts[length] pieces of each length. Pieces over room / small are large and are
+    rounded to at most `groups` sizes."""
     plan = Plan()
     runs = [[length, 0, counts[length]] for length in sorted(counts, reverse=True) if counts[length]]
     if runs and runs[0][0] == room:
         plan.moves.append((room, 0, runs[0][2], 0, 0))
         plan.sequences = runs.pop(0)[2]
-    large = [r for r in runs if groups and r[0] * small > room]
+    large = [r for r in runs if r[0] * small > room]
     # Groups of equal size; a length can lie in two of them.
-    share, queues, sizes = -(-sum(r[2] for r in large) // max(groups, 1)), [], []
+    share, queues, sizes = -(-sum(r[2] for r in large) // groups), [], []
     for length, first, last in large:
         while first < last:
             if not queues or sum(b - a for _, a, b in queues[-1]) == share:
@@ -96,8 +90,16 @@ def grouped_plan(counts: dict[int, int], room: int, groups: int, small: int = 3)
             first += taken
     open_ranges: dict[int, list[tuple[int, int]]] = {}
     left = [sum(b - a for _, a, b in q) for q in queues]
-    while any(left):
-        config = fullest(sizes, left, room)
+    enough = (1 - GROUPED) * sum(left)
+    while sum(left) > enough:
+        top = next(k for k, n in enumerate(left) if n)
+        left[top] -= 1
+        config = fullest(sizes, left, room - sizes[top])
+        left[top] += 1
+        config[top] += 1
+        if sum(config) == 1:  # nothing large fits beside it
+            left[top] = 0
+            continue
         times = min(n // c for n, c in zip(left, config) if c)
         ranges = [(plan.sequences, plan.sequences + times, 0)]
         plan.sequences += times
@@ -107,7 +109,7 @@ def grouped_plan(counts: dict[int, int], room: int, groups: int, small: int = 3)
                 ranges = substitute(plan, ranges, queues[k])
         for first, last, used in ranges:
             open_ranges.setdefault(room - used, []).append((first, last))
-    best_fit(plan, open_ranges, runs[len(large) :], room)
+    best_fit(plan, open_ranges, [run for queue in queues for run in queue] + runs[len(large) :], room)
     return plan
 
 
