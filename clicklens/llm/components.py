@@ -34,17 +34,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs every id's larger neighbours, then its smaller ones, below
     the smallest neighbour, until the graph consists of stars. The number of
     rounds grows with the logarithm of a component's diameter. Links of an id with many
-    neighbours are combined before they are shuffled, and the joins can be
-    split where one id is frequent. Null ids and links of an id with itself
+    neighbours are combined before they are shuffled. What is joined is written first, since Spark
+    can split a frequent id only in a join of tables. Null ids and links of an id with itself
     have no effect."""
     links = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root"))
     links = materialize(links.where("id != root").distinct())
     while True:
         both = links.unionAll(links.select(F.col("root").alias("id"), F.col("id").alias("root")))
-        lowest = both.groupBy("id").agg(F.min("root").alias("low"))
+        lowest = materialize(both.groupBy("id").agg(F.min("root").alias("low")))
         larger = links.select(F.col("root").alias("id"), F.col("id").alias("other")).join(lowest, "id")
-        hung = larger.select(F.col("other").alias("id"), F.least("id", "low").alias("root")).distinct()
-        lowest = hung.groupBy("id").agg(F.min("root").alias("low"))
+        hung = materialize(larger.select(F.col("other").alias("id"), F.least("id", "low").alias("root")).distinct())
+        lowest = materialize(hung.groupBy("id").agg(F.min("root").alias("low")))
         joined = hung.join(lowest, "id")
         smaller = joined.where("root != low").select(F.col("root").alias("id"), F.col("low").alias("root"))
         after = materialize(smaller.unionAll(lowest.select("id", F.col("low").alias("root"))).distinct())

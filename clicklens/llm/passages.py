@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.config import materialize
-from clicklens.llm.tables import map_batches
+from clicklens.llm.tables import map_batches, unused
 from clicklens.llm.words import blocks, double, hash_words, text_buffers
 
 WINDOW_WORDS = 35
@@ -92,13 +92,14 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
 
 
 def find_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Adds `repeats` to the columns of docs: null, or an array of (first, windows),
-    the word positions at which repeated windows start.
+    """Adds a last column, `repeats` where that name is free, to those of docs: null, or an array of
+    (first, windows), the word positions at which repeated windows start.
 
     Texts are told apart by a hash of id and text, so repeated ids and rows do
     no harm; a repeated row makes all its windows repeated ones."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.select("_key", "text")
+    key, repeats = unused(docs, "_key"), unused(docs, "repeats")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    texts = keyed.select(F.col(key).alias("_key"), "text")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         raw, ends = text_buffers(batch.column(1))
@@ -153,7 +154,8 @@ def find_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     spots = marked.join(found, "_key", "left").select(
         "_key", F.concat("settled", F.coalesce("found", F.array().cast("array<struct<first:int,windows:int>>"))).alias("repeats")
     )
-    return keyed.join(spots.where(F.size("repeats") > 0), "_key", "left").select(*docs.columns, "repeats")
+    found = spots.where(F.size("repeats") > 0).select(F.col("_key").alias(key), F.col("repeats").alias(repeats))
+    return keyed.join(found, key, "left").select(*docs.columns, repeats)
 
 
 def removed_words(repeats: list | None, words: int, size: int) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from clicklens.config import materialize
 from clicklens.llm.buckets import compare_tiles, pairs, tiles
 from clicklens.llm.components import connected_components, stars
-from clicklens.llm.tables import map_batches
+from clicklens.llm.tables import map_batches, unused
 
 #: Generator polynomial x^11 + x^9 + x^7 + x^6 + x^5 + x + 1 of the Golay code.
 GENERATOR = 0b101011100011
@@ -144,7 +144,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BIT
     not read."""
     prints = materialize(fingerprints(docs, shingle_words))
     groups = grouped(prints, F.col("doc_id"), max_bits)
-    lowest = groups.groupBy("root").agg(F.min("low").alias("component_id"))
+    # Written, so that Spark can split a very large group in the join.
+    lowest = materialize(groups.groupBy("root").agg(F.min("low").alias("component_id")))
     members = groups.select("fingerprint", "root").join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
@@ -155,8 +156,9 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = M
     """Keeps one document of every group of near copies, with all its columns: that with the
     smallest id, or one without an id where no other is left. Different texts
     that share an id are different documents."""
-    own = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(0))).withColumn("_hash", F.xxhash64("doc_id", "text"))
-    least = F.struct(F.col("doc_id").isNull().alias("unnamed"), "_id", "_hash")
-    groups = grouped(fingerprints(own, shingle_words, ("_id", "_hash")), least, max_bits)
-    kept = groups.groupBy("root").agg(F.min("low").alias("low")).select("low._id", "low._hash")
-    return own.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(docs.columns)
+    name, text = unused(docs, "_id"), unused(docs, "_hash")
+    own = docs.withColumns({name: F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), text: F.xxhash64("doc_id", "text")})
+    least = F.struct(F.col("doc_id").isNull().alias("unnamed"), name, text)
+    groups = grouped(fingerprints(own, shingle_words, (name, text)), least, max_bits)
+    kept = groups.groupBy("root").agg(F.min("low").alias("low")).select(f"low.{name}", f"low.{text}")
+    return own.join(kept, [name, text], "left_semi").dropDuplicates([name, text]).select(docs.columns)

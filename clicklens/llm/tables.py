@@ -16,6 +16,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, followed by as many underscores as it takes to differ from all columns of `df`."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def training_sample(docs: DataFrame, labelled: DataFrame, rows: int) -> tuple[list[str], list]:
     """Whole texts and labels of about `rows` documents for each label value.
 

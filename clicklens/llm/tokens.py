@@ -106,7 +106,8 @@ class PieceTokenizer:
     def round_trips(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """For each text the number of its ids, the ids joined by commas, and the text
         decoded from them. Words new to the table are encoded together."""
-        split = [self.split(t) for t in texts]
+        # The model marks white space with a character that texts can hold themselves.
+        split = [self.split(t.replace(self.MARK, " ")) for t in texts]
         self._learn(list(set().union(*split)))
         found = [list(zip(*map(self.chunks.__getitem__, words))) or [(), (), ()] for words in split]
         return [(sum(n), ",".join(ids), "".join(decoded)[1:]) for n, ids, decoded in found]

@@ -101,7 +101,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, part_rows: int
         .join(roots, "id", "left")
         .withColumn("root", F.coalesce("root", "id"))
     )
-    lowest = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
+    # Written, so that Spark can split a very large component in the join.
+    grouped = materialize(grouped)
+    lowest = materialize(grouped.groupBy("root").agg(F.min("low").alias("component_id")))
     counted = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     result = grouped.join(lowest, "root").select(F.col("id").alias("key"), counted, "component_id")
     keyed = own.withColumn("key", F.when(valid, F.xxhash64("label", "embedding")))

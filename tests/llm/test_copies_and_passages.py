@@ -141,3 +141,11 @@ def test_near_vectors_equal_all_pairs(spark, part_rows):
     found = vectors.near_vectors(frame.selectExpr("*", "1 AS key", "2 AS root"), part_rows=part_rows).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == wanted
     assert len(found) == len(rows)
+
+
+def test_columns_with_the_names_of_helpers_are_kept(spark, made_up_docs):
+    docs = made_up_docs.selectExpr("*", "1 AS repeats", "2 AS _key", "3 AS _hash", "4 AS _ID", "5 AS root")
+    for keep in (passages.without_passages, simhash.one_of_each_group):
+        kept = keep(docs)
+        assert kept.columns == docs.columns
+        assert kept.select("repeats", "_key", "_hash", "_ID", "root").distinct().collect() == [(1, 2, 3, 4, 5)]

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from clicklens.llm import packing, pieces, search
 from clicklens.llm.tokens import tokenizer_file
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
 
 
 def test_top_k_equals_all_scores(spark):
@@ -85,6 +85,7 @@ def test_plans_of_large_pieces_need_no_more_sequences_than_best_fit(shortest, lo
     assert plan.sequences <= len(rooms)
 
 
+@needs_vocabulary
 def test_packed_documents_hold_the_library_ids(spark, made_up_docs):
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text("utf-8")
     library = Tokenizer.from_str(definition)
@@ -105,10 +106,11 @@ def test_packed_documents_hold_the_library_ids(spark, made_up_docs):
     assert packing.pack(docs.limit(0), definition).count() == 0
 
 
+@needs_vocabulary
 def test_pieces_equal_the_library(spark, made_up_docs):
     model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    odd = [" ", "  ", " a", "a ", "▁a▁ b", "a\x00b", "<s> </s>", "x y", "a\n\n b"]
+    odd = [" ", "  ", " a", "a ", "▁a▁ b", "▁ ", " ▁", "▁", "a▁▁ b▁", "a\x00b", "<s> </s>", "x y", "a\n\n b"]
     extra = spark.createDataFrame([(1000 + k, t) for k, t in enumerate(odd)], "doc_id long, text string")
     docs = made_up_docs.select("doc_id", "text").unionAll(extra).withColumn("ids", F.lit(1))
     wanted = []
