@@ -14,13 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.config import materialize
+
 
 def ranked(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """``df`` with a consecutive rank column for ``order``, which must be a
     total order (ties broken by a unique key) for ranks to be repeatable."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    # Written, since the slices must be the same for the sizes and for the rows.
+    sliced = materialize(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()))
     local = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
     sizes = local.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

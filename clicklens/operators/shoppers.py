@@ -54,6 +54,13 @@ def search_keyword_report(actions: DataFrame) -> DataFrame:
     )
 
 
+def keyword_searches(actions: DataFrame) -> DataFrame:
+    """(keyword, searches) as in :func:`search_keyword_report`; each raw text is cleaned up once."""
+    raw = actions.where(F.col("search_keyword").isNotNull()).groupBy("search_keyword").agg(F.count("*").alias("n"))
+    plain = raw.select(_plain_keywords("search_keyword").alias("keyword"), "n").where("keyword != ''")
+    return plain.groupBy("keyword").agg(F.sum("n").alias("searches"))
+
+
 def products_bought_together(actions: DataFrame) -> DataFrame:
     """Per ordered pair of products paid for in the same session: the number of
     such sessions and their share of all that paid for the first product."""

@@ -13,7 +13,7 @@ from clicklens.config import materialize, output_root, prepare_session
 from clicklens.operators.actions import normalize_actions, quarantined_actions
 from clicklens.operators.durations import SUMMARY_SCHEMA, duration_percentiles, duration_summaries
 from clicklens.operators.sampling import (
-    BROADCAST_SAMPLE_LIMIT,
+    sampled_session_actions,
     session_detail_rows,
     session_sample_rows,
 )
@@ -29,6 +29,7 @@ from clicklens.plans.reports import (
     task_session_report,
     task_top_categories,
 )
+from clicklens.sinks.clustered import write_clustered
 from clicklens.sinks.tables import (
     read_task_rows,
     replace_task_partitions,
@@ -53,6 +54,7 @@ REJECTED_PAGE_TASKS = "rejected_page_tasks"
 CITY_TOP_PRODUCTS = "city_top_products"
 PROVINCE_TOP_ADS = "province_top_ads"
 DURATION_SUMMARIES = "duration_summaries"
+CLUSTERED_ACTIONS = "clustered_actions"
 
 
 def _root(spark: SparkSession, out_root: str | None) -> str:
@@ -113,6 +115,7 @@ def session_stats_all_tasks(
     root = _root(spark, out_root)
     reports, rejected = all_task_session_reports(data)
     rejected.write.mode("overwrite").parquet(table_location(root, REJECTED_TASKS))
+    reports = materialize(reports)
     replace_task_partitions(reports, root, SESSION_AGGREGATE_STAT)
     schema = T.StructType([f for f in reports.schema.fields])
     stored = read_task_rows(spark, root, SESSION_AGGREGATE_STAT, schema)
@@ -139,11 +142,7 @@ def session_random_extract_job(
     root = _root(spark, out_root)
     sample_rows = session_sample_rows(task_sample(data, crit, budget, seed), crit.task_id)
     stored = _store_task(sample_rows, root, SESSION_RANDOM_EXTRACT, crit.task_id)
-    ids = stored.select("session_id")
-    if budget <= BROADCAST_SAMPLE_LIMIT:
-        ids = F.broadcast(ids)
-    actions = data.actions(crit.start_date, crit.end_date)
-    sampled = actions.join(ids, "session_id", "left_semi").select(*actions.columns)
+    sampled = sampled_session_actions(data.actions(crit.start_date, crit.end_date), stored)
     _store_task(session_detail_rows(sampled, crit.task_id), root, SESSION_DETAIL, crit.task_id)
     return stored
 
@@ -232,6 +231,13 @@ def rolling_session_report(spark: SparkSession, data_dir: str, days: int = 7, ou
     return duration_percentiles(stored, ranges)
 
 
+def clustered_action_log(spark: SparkSession, data_dir: str, out_root: str | None = None, files: int = 100) -> DataFrame:
+    """The typed log stored so that one session or user lies in few files (see
+    :mod:`clicklens.sinks.clustered`), read back."""
+    path = table_location(_root(spark, out_root), CLUSTERED_ACTIONS)
+    return write_clustered(ShopData(spark, data_dir).actions(), path, files)
+
+
 def word_count_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Word counts over document lines, stored in (and read back from) the
     ``word_count`` folder, replacing earlier output."""

@@ -17,7 +17,7 @@ from clicklens.config import materialize, output_root, prepare_session, source_t
 from clicklens.operators import actions as act
 from clicklens.operators import categories as cat
 from clicklens.operators import cohort as coh
-from clicklens.operators import attribution, pages, products, sampling, shoppers, stats
+from clicklens.operators import attribution, keywords, pages, products, sampling, shoppers, stats
 from clicklens.operators import sessions as ses
 from clicklens.operators.packed import packed_session_lines
 from clicklens.operators.text import word_count as count_words
@@ -233,10 +233,8 @@ def sample_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sample_of_profiles(data: ShopData) -> DataFrame:
-    """The stratified sample over all profiles. The profiles feed both the
-    quotas and the draw, so they are checkpointed once instead of rolling the
-    log up twice."""
-    return sampling.stratified_session_sample(materialize(data.profiles()), SAMPLE_BUDGET, SAMPLE_SEED)
+    """The stratified sample over all profiles."""
+    return sampling.sample_with_lists(data.profiles(), data.actions(), SAMPLE_BUDGET, SAMPLE_SEED)
 
 
 def stratified_session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +243,7 @@ def stratified_session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _data(spark, data_dir)
-    return sampling.sampled_session_actions(data.actions(), _sample_of_profiles(data), SAMPLE_BUDGET)
+    return sampling.sampled_session_actions(data.actions(), _sample_of_profiles(data))
 
 
 def session_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,6 +276,14 @@ def page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_conversion(_data(spark, data_dir).actions(), PAGE_FLOW)
 
 
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_importance(_data(spark, data_dir).actions())
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.frequent_page_paths(_data(spark, data_dir).actions())
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return count_words(src.read_table(spark, data_dir, "documents"))
@@ -295,6 +301,10 @@ def search_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.search_keyword_report(_data(spark, data_dir).actions())
 
 
+def keyword_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.keyword_corrections(shoppers.keyword_searches(_data(spark, data_dir).actions()))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.products_bought_together(_data(spark, data_dir).actions())
 
@@ -384,6 +394,10 @@ def action_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.action_log_ingest_job(spark, data_dir, _run_root(spark, data_dir, "ingest"))
 
 
+def clustered_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.clustered_action_log(spark, data_dir, _run_root(spark, data_dir, "clustered"))
+
+
 def _first_task(data: ShopData, need_flow: bool = False, task_type: str | None = None) -> int:
     tasks = data.tasks() if task_type is None else data.tasks().where(F.col("task_type") == task_type)
     params = coh.task_parameters(tasks).where("valid")

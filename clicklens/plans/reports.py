@@ -19,7 +19,7 @@ from clicklens.operators.cohort import (
     task_parameters,
 )
 from clicklens.operators.pages import page_conversion, page_conversion_by_task
-from clicklens.operators.sampling import stratified_session_sample
+from clicklens.operators.sampling import sample_with_lists
 from clicklens.operators.sessions import merge_session_partials, session_day_partials
 from clicklens.operators.shoppers import category_top_sessions
 from clicklens.operators.stats import ratios_from_counters, session_stat_ratios
@@ -55,7 +55,7 @@ def task_session_report(data: ShopData, crit: TaskCriteria) -> DataFrame:
 def task_sample(data: ShopData, crit: TaskCriteria, budget: int, seed: int) -> DataFrame:
     """Stratified sample of the profiles in the task's dates (the other cohort
     criteria are not applied)."""
-    return stratified_session_sample(materialize(task_profiles(data, crit)), budget, seed)
+    return sample_with_lists(task_profiles(data, crit), data.actions(crit.start_date, crit.end_date), budget, seed)
 
 
 def task_top_categories(data: ShopData, crit: TaskCriteria, k: int = 10) -> DataFrame:
@@ -155,11 +155,11 @@ def all_task_session_reports(data: ShopData, task_type: str = "session") -> tupl
     # merge; checkpointing them keeps the log to one scan and one shuffle.
     partials = materialize(session_day_partials(data.actions()))
     days = partials.select(F.col("date").alias("day")).distinct()
-    range_days = ranges.join(days, date_range_condition(F.col("day"), F.col("start_date"), F.col("end_date"))).select(
-        "range_key", "day"
+    # Written, so that Spark knows its size when it joins the sessions.
+    range_days = materialize(
+        ranges.join(days, date_range_condition(F.col("day"), F.col("start_date"), F.col("end_date"))).select("range_key", "day")
     )
-    # One row per range and day, small beside the log, so the log is not moved.
-    in_range = partials.join(F.broadcast(range_days), partials["date"].eqNullSafe(range_days["day"])).drop("day", "date")
+    in_range = partials.join(range_days, partials["date"].eqNullSafe(range_days["day"])).drop("day", "date")
     sessions = merge_session_partials(in_range, ["range_key", "session_id"])
     attrs = data.users().select("user_id", "age", "professional", "city", "sex")
     profiles = (

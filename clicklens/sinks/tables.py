@@ -4,9 +4,9 @@ Report tables are Parquet folders partitioned by ``task_id``. A job replaces
 only its own task's partition, so reruns and task retries never leave a second
 copy and other tasks' rows stay untouched:
 
-* :func:`replace_task_rows` overwrites the single ``task_id=<T>`` folder. It
-  also handles an empty result: the folder is replaced by an empty one, so an
-  empty rerun removes T's earlier rows.
+* :func:`replace_task_rows` replaces the single ``task_id=<T>`` folder. The new rows
+  are complete before the old ones go, so a failed rerun loses nothing. An empty
+  result replaces the folder by an empty one, so an empty rerun removes T's earlier rows.
 * :func:`replace_task_partitions` writes many tasks at once with dynamic
   partition overwrite, replacing exactly the tasks present in the data.
 
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicklens.config import materialize
+
 
 def table_location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
@@ -31,9 +33,11 @@ def _with_task_id(schema: T.StructType) -> T.StructType:
 
 def replace_task_rows(df: DataFrame, root: str, table: str, task_id: int) -> None:
     """Replace task ``task_id``'s rows of ``table`` with ``df``'s rows."""
-    body = df.drop("task_id")
-    path = f"{table_location(root, table)}/task_id={int(task_id)}"
-    body.write.mode("overwrite").parquet(path)
+    rows = materialize(df.drop("task_id").withColumn("task_id", F.lit(int(task_id))))
+    if rows.isEmpty():
+        rows.drop("task_id").write.mode("overwrite").parquet(f"{table_location(root, table)}/task_id={int(task_id)}")
+    else:
+        replace_task_partitions(rows, root, table)
 
 
 def replace_task_partitions(df: DataFrame, root: str, table: str) -> None:
@@ -78,13 +82,16 @@ def export_csv_lines(df: DataFrame, path: str, header: bool = True) -> None:
     )
 
 
-def read_csv_lines(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Data lines of an exported folder; header lines (the column names
-    joined by commas) are left out."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    if columns:
-        lines = lines.where(F.col("line") != F.lit(",".join(columns)))
-    return lines
+def read_csv_lines(spark: SparkSession, path: str, columns: list[str], header: bool = True) -> DataFrame:
+    """The records of an exported folder without header lines, each as one row (line), whole
+    where a field holds newlines."""
+    text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    options = {
+        "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
+    reader = spark.read.schema(text).options(**options, multiLine="true", lineSep="\n", header=str(header).lower(), encoding="UTF-8")
+    return reader.csv(path).select(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in columns]), options).alias("line"))
 
 
 def write_text_lines(df: DataFrame, path: str, column: str = "value") -> None:

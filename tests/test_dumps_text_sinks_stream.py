@@ -113,6 +113,27 @@ def test_csv_export_quotes_and_keeps_text(spark, scratch):
     assert first_lines and all(line == "id,x,y,z" for line in first_lines)
 
 
+def test_records_with_newlines_come_back_whole(spark, scratch):
+    # Made-up rows with line ends, quotes and a header-like value inside fields.
+    rows = [(1, "a\nb", 'x "y"\n\nz,'), (2, "c\r\nd", "id,x"), (3, "\\", None), (4, None, ""), (5, "\n", " ")]
+    df = spark.createDataFrame(rows, "id long, x string, y string")
+    wanted = ['1,"a\nb","x ""y""\n\nz,"', '2,"c\r\nd","id,x"', "3,\\,", "4,,", '5,"\n", ']
+    for header in (True, False):
+        path = f"{scratch}/csv-newlines-{header}"
+        export_csv_lines(df, path, header=header)
+        assert sorted(r.line for r in read_csv_lines(spark, path, df.columns, header).collect()) == wanted
+
+
+def test_a_failed_rerun_keeps_the_earlier_rows(spark, scratch):
+    root = f"{scratch}/sink-failure"
+    good = spark.createDataFrame([(1, "a"), (1, "b")], "task_id long, v string")
+    replace_task_rows(good, root, "t", 1)
+    bad = good.withColumn("v", F.when(F.col("v") == "b", F.raise_error(F.lit("made to fail"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_task_rows(bad, root, "t", 1)
+    assert sorted(tuple(r) for r in read_task_rows(spark, root, "t", good.schema).collect()) == [(1, "a"), (1, "b")]
+
+
 def test_jobs_fail_on_unknown_or_invalid_tasks(spark, small_dir, scratch):
     with pytest.raises(jobs.TaskError):
         jobs.session_aggregate_job(spark, small_dir, 987654321, f"{scratch}/jobs")

@@ -12,7 +12,7 @@ from clicklens.plans import queries
 _PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 _STREAMING = {"ad_click_stream", "ad_click_stats", "ad_click_realtime_job", "ad_click_sliding_stats"}
 # Spark has no function that composes accents, so keywords pass through Python.
-_PYTHON_NEEDED = {"search_keyword_report"}
+_PYTHON_NEEDED = {"search_keyword_report", "keyword_corrections"}
 
 
 def _query_names():

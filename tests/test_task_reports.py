@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from compare import normalize
 
 from clicklens.operators.cohort import cohort_rejections
 from clicklens.plans.inputs import ShopData
 from clicklens.plans.duckdb_statements import VALID_ACTIONS
-from clicklens.plans.reports import task_cohort, task_profiles, task_session_report
+from clicklens.plans.reports import task_cohort, task_cohort_actions, task_profiles, task_session_report
 from clicklens.schemas import REJECTION_REASONS, STEP_BUCKETS, VISIT_BUCKETS
 
 
@@ -86,3 +87,17 @@ def test_every_task_report_matches_brute_force(spark, request, folder):
         for label, lo, hi in STEP_BUCKETS:
             n = sum(1 for p in passed if p[4] >= lo and (hi is None or p[4] <= hi))
             assert report[f"step_length_{label}_ratio"] == _ratio(n, len(passed))
+
+
+def test_cohort_actions_are_all_actions_of_the_cohorts_sessions(spark, small_dir):
+    data, found = ShopData(spark, small_dir), 0
+    actions = data.actions().collect()
+    for row in data.task_parameters().where("valid").collect()[:6]:
+        crit = data.require_criteria(row.task_id)
+        sessions = {r.session_id for r in task_cohort(data, crit).collect()}
+        low, high = crit.start_date, crit.end_date
+        filed = [a for a in actions if (low is None or a.date and a.date >= low) and (high is None or a.date and a.date <= high)]
+        wanted = [a for a in filed if a.session_id in sessions]
+        assert normalize(task_cohort_actions(data, crit).collect()) == normalize(wanted)
+        found += len(wanted)
+    assert found
