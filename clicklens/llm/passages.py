@@ -3,19 +3,16 @@
 A window is a fixed number of consecutive words (35 by default). Every word covered by a window
 whose words also start at another place, in the same or another text, goes.
 
-**Method.** Windows repeated at one length are the only candidates at the
-next, longer one:
+**Method.** Windows repeated at one length are the only ones that are extended to twice
+that length, until the full length is reached:
 
-1. Short windows, a quarter of the full length. Each full window is
-   represented by the short one with the smallest hash in it (the first, where
-   several are equal), so copies of a window choose the same one, and only a
+1. Windows of 9 words. Each full window is represented by the one with the smallest hash among those that
+   begin in its first half (the first, where several are equal), so copies of a window choose the same one, and only a
    tenth of all places has to be counted.
-2. Stretches. Short windows that occur once are dropped. A survivor is extended to
-   all the full windows it represents, between one and two window lengths of
-   text. If such a stretch occurs twice, all its windows do.
-3. Full windows, one by one, only where a stretch occurs once although its short window
-   does not: at the ends of copied passages. No longer windows are needed, since these
-   decide about every word.
+2. Windows of 18 words that begin where a repeated one of 9 words does.
+3. Full windows. Those that one shorter window represents lie side by side and form a stretch. If a
+   stretch occurs twice, all its windows do. Where stretches around the same 18 words differ, at the ends of copied
+   passages, their windows are compared one by one. No longer windows are needed, since these decide about every word.
 
 Comparisons use 64-bit hashes of the words: among n windows, one that is unique is
 taken for a repeated one with a chance of n / 2^64.
@@ -36,6 +33,8 @@ from clicklens.llm.tables import map_batches, unused
 from clicklens.llm.words import blocks, double, hash_words, text_buffers
 
 WINDOW_WORDS = 35
+#: Hashes that tell windows apart, from short ones to full ones.
+LEVELS = ("short", "middle", "stretch")
 
 _WORD = re.compile(rb"[^ \t-\r]+")
 
@@ -62,14 +61,15 @@ def first_lowest(values: np.ndarray, size: int) -> np.ndarray:
 
 def stretches(words: np.ndarray, counts: np.ndarray, size: int) -> dict[str, np.ndarray]:
     """The stretches of a block of texts, whose words begin at `counts`: text,
-    first window, number of windows, and the hashes of the short
-    window and of the whole stretch."""
+    first window, number of windows, and the hashes of the short window, of the one twice as long
+    that begins with it, and of the whole stretch."""
     short = (size + 3) // 4
+    middle = min(size, 2 * short)
     owner = np.repeat(np.arange(len(counts) - 1), np.diff(counts))
     if len(words) < size:
-        return {k: np.zeros(0, np.int64) for k in ("text", "first", "windows", "short", "stretch")}
+        return {k: np.zeros(0, np.int64) for k in ("text", "first", "windows", *LEVELS)}
     full, grams = window_hashes(words, size), window_hashes(words, short)
-    chosen = first_lowest(grams, size - short + 1)
+    chosen = first_lowest(grams, size - middle + 1)[: len(full)]
     valid = owner[: len(full)] == owner[size - 1 :]
     begins = valid.copy()
     begins[1:] &= (chosen[1:] != chosen[:-1]) | ~valid[:-1] | (owner[1 : len(full)] != owner[: len(full) - 1])
@@ -81,7 +81,8 @@ def stretches(words: np.ndarray, counts: np.ndarray, size: int) -> dict[str, np.
     whole = full[first] * np.uint64(0xA24BAED4963EE407) + full[last] + (last - first).astype(np.uint64)
     return {
         "text": text, "first": first - counts[text], "windows": last - first + 1,
-        "short": grams[chosen[first]].view(np.int64), "stretch": whole.view(np.int64),
+        "short": grams[chosen[first]].view(np.int64), "middle": window_hashes(words, middle)[chosen[first]].view(np.int64),
+        "stretch": whole.view(np.int64),
     }
 
 
@@ -106,15 +107,16 @@ def find_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         keys, found = batch.column(0).to_numpy(), []
         for a, b in blocks(ends):
             rows = stretches(*hash_words(raw[ends[a] : ends[b]], ends[a : b + 1] - ends[a]), size)
-            found.append([keys[a + rows["text"]], *(rows[k] for k in ("first", "windows", "short", "stretch"))])
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 5
-        names = ["_key", "first", "windows", "short", "stretch"]
+            found.append([keys[a + rows["text"]], *(rows[k] for k in ("first", "windows", *LEVELS))])
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 6
+        names = ["_key", "first", "windows", *LEVELS]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    schema = "_key long, first long, windows long, short long, stretch long"
+    schema = "_key long, first long, windows long, short long, middle long, stretch long"
     cuts = materialize(map_batches(texts, cut, schema).withColumns({c: F.col(c).cast("int") for c in ("first", "windows")}))
-    shorts = cuts.groupBy("short").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed"))
-    live = materialize(cuts.join(materialize(shorts.where("n > 1").drop("n")), "short").drop("short"))
+    longer = materialize(cuts.join(repeated(cuts, "short"), "short").drop("short"))
+    middles = longer.groupBy("middle").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed"))
+    live = materialize(longer.join(materialize(middles.where("n > 1").drop("n")), "middle").drop("middle"))
     # Where stretches differ, windows are compared one by one: those of every stretch that
     # occurs once, against each other and against one copy of every repeated stretch.
     place = F.struct("_key", "first")
