@@ -113,3 +113,27 @@ def category_top_sessions(actions: DataFrame, categories: DataFrame, k: int = 10
     return best_of_each(counts, ["category_id"], [F.desc("click_count"), F.asc("session_id")], k, "session_rank").select(
         "category_id", "session_rank", "session_id", "click_count"
     )
+
+
+def product_funnel(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Per clicked product: the users who clicked it, those of them who ordered
+    it later than a click, and those of these who paid for it later than such
+    an order. Users are followed across sessions."""
+    keys = ["user_id", "product_id"]
+    steps = ["clicked_users", "ordered_users", "paid_users"]
+    touched = F.array(F.array("click_product_id"), "order_product_ids", "pay_product_ids")
+    lists = actions.select("user_id", "action_time", F.posexplode(touched).alias("step", "product_ids"))
+    touches = lists.select("user_id", "action_time", "step", F.explode("product_ids").alias("product_id"))
+    touches = materialize(touches.where(F.col("product_id").isNotNull()))
+    reached = []
+    for step in range(len(steps)):
+        rows = touches.where(F.col("step") == step)
+        if reached:
+            # The earliest time of the step before decides, since any later one leaves less time.
+            rows = rows.join(reached[-1].select(*keys, "since"), keys).where("action_time > since")
+        first = rows.groupBy(*keys).agg(F.min("action_time").alias("since"))
+        reached.append(materialize(first.withColumn("step", F.lit(step))))
+    users = reached[0].unionByName(reached[1]).unionByName(reached[2])
+    counts = users.groupBy("product_id").agg(*[F.count_if(F.col("step") == k).alias(name) for k, name in enumerate(steps)])
+    names = products.select("product_id", "product_name")
+    return counts.join(names, "product_id", "left").select("product_id", "product_name", *steps)

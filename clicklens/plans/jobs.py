@@ -5,19 +5,23 @@ per task) and never appends a second copy."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.config import materialize, output_root, prepare_session
+from clicklens.operators import forecast
 from clicklens.operators.actions import normalize_actions, quarantined_actions
 from clicklens.operators.durations import SUMMARY_SCHEMA, duration_percentiles, duration_summaries
+from clicklens.operators.recommendations import product_recommendations
 from clicklens.operators.sampling import (
     sampled_session_actions,
     session_detail_rows,
     session_sample_rows,
 )
-from clicklens.operators.shoppers import city_top_products
+from clicklens.operators.shoppers import city_top_products, product_funnel
 from clicklens.operators.text import word_count
 from clicklens.plans.inputs import ShopData, TaskError
 from clicklens.plans.reports import (
@@ -55,6 +59,10 @@ CITY_TOP_PRODUCTS = "city_top_products"
 PROVINCE_TOP_ADS = "province_top_ads"
 DURATION_SUMMARIES = "duration_summaries"
 CLUSTERED_ACTIONS = "clustered_actions"
+PRODUCT_FUNNEL = "product_funnel"
+PRODUCT_RECOMMENDATIONS = "product_recommendations"
+PURCHASE_FORECAST = "purchase_forecast"
+PURCHASE_MODEL = "purchase_model"
 
 
 def _root(spark: SparkSession, out_root: str | None) -> str:
@@ -67,7 +75,7 @@ def _store_task(df: DataFrame, root: str, table: str, task_id: int) -> DataFrame
     return read_task_rows(df.sparkSession, root, table, T.StructType([f for f in schema.fields]), task_id)
 
 
-def _quarantine_for_task(data: ShopData, root: str, crit) -> None:
+def quarantine_for_task(data: ShopData, root: str, crit) -> None:
     """Invalid rows among those the task's job read, stored per task. Jobs
     that read the typed table rely on the ingest job's quarantine instead."""
     if data.typed_actions:
@@ -102,7 +110,7 @@ def session_aggregate_job(
     data = ShopData(spark, data_dir, typed_actions)
     crit = data.require_criteria(task_id)
     root = _root(spark, out_root)
-    _quarantine_for_task(data, root, crit)
+    quarantine_for_task(data, root, crit)
     return _store_task(task_session_report(data, crit), root, SESSION_AGGREGATE_STAT, crit.task_id)
 
 
@@ -211,6 +219,44 @@ def city_top_products_job(
     return _store_whole(best, _root(spark, out_root), CITY_TOP_PRODUCTS)
 
 
+def product_funnel_job(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
+    """How many users clicked, then ordered, then paid for each product, stored in ``product_funnel``."""
+    data = ShopData(spark, data_dir, typed_actions)
+    return _store_whole(product_funnel(data.actions(), data.table("product_info")), _root(spark, out_root), PRODUCT_FUNNEL)
+
+
+def product_recommendations_job(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, typed_actions: str | None = None
+) -> DataFrame:
+    """Ten products to recommend to each buyer, stored in ``product_recommendations``."""
+    data = ShopData(spark, data_dir, typed_actions)
+    best = product_recommendations(data.actions(), data.table("product_info"))
+    return _store_whole(best, _root(spark, out_root), PRODUCT_RECOMMENDATIONS)
+
+
+def purchase_forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime,
+    days: int = 7,
+    out_root: str | None = None,
+    typed_actions: str | None = None,
+) -> DataFrame:
+    """How likely each user known at ``as_of`` pays within ``days`` days, beside
+    who did according to the log. The forecast uses earlier actions only. It is stored
+    in ``purchase_forecast`` and its model in ``purchase_model``, from where
+    ``LogisticRegressionModel.load`` reads it for :func:`clicklens.operators.forecast.forecast`."""
+    columns = ["user_id", "session_id", "action_time", "pay_category_ids"]
+    actions = materialize(ShopData(spark, data_dir, typed_actions).actions().select(*columns))
+    root = _root(spark, out_root)
+    model = forecast.learn(actions, as_of, days)
+    model.write().overwrite().save(table_location(root, PURCHASE_MODEL))
+    users = forecast.with_payers(forecast.forecast(model, actions, as_of), actions, as_of, days)
+    return _store_whole(users, root, PURCHASE_FORECAST)
+
+
 def province_top_ads_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The most clicked ads per day and province without the clicks of
     blacklisted users, stored in ``province_top_ads``."""

@@ -21,7 +21,7 @@ from clicklens.operators import attribution, keywords, pages, products, sampling
 from clicklens.operators import sessions as ses
 from clicklens.operators.packed import packed_session_lines
 from clicklens.operators.text import word_count as count_words
-from clicklens.plans import jobs
+from clicklens.plans import jobs, waiting
 from clicklens.plans.inputs import ShopData
 from clicklens.plans.reports import task_cohort, task_cohort_actions, task_profiles
 from clicklens.sinks.tables import (
@@ -39,6 +39,7 @@ from clicklens.streaming import visits as visit_stream
 # Default parameters of the named queries.
 DATE_RANGE = (dt.date(2025, 3, 10), dt.date(2025, 3, 20))
 AS_OF = dt.date(2025, 3, 16)
+FORECAST_FROM = dt.datetime(2025, 3, 24, tzinfo=dt.timezone.utc)
 CUTOFF = dt.datetime(2025, 3, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 AGE_RANGE = (20, 40)
 PROFESSIONALS = ["engineer", "nurse"]
@@ -446,6 +447,22 @@ def city_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.city_top_products_job(spark, data_dir, _run_root(spark, data_dir, "jobs"))
 
 
+def product_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.product_funnel_job(spark, data_dir, _run_root(spark, data_dir, "jobs"))
+
+
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.product_recommendations_job(spark, data_dir, _run_root(spark, data_dir, "jobs"))
+
+
+def purchase_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.purchase_forecast_job(spark, data_dir, FORECAST_FROM, out_root=_run_root(spark, data_dir, "jobs"))
+
+
+def waiting_tasks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waiting.waiting_tasks_job(spark, data_dir, _run_root(spark, data_dir, "waiting"))
+
+
 def province_top_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.province_top_ads_job(spark, data_dir, _run_root(spark, data_dir, "jobs"))
 
