@@ -37,6 +37,17 @@ def subwords(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return (found >> np.uint32(32 - HASH_BITS))[inside], texts[:-2][inside]
 
 
+def subword_shares(text: np.ndarray, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords of one whole text and the share of each among them, in
+    memory that does not grow with the text."""
+    counts = np.zeros(1 << HASH_BITS)
+    for a in range(0, len(text), block):
+        piece = text[a : a + block + 2]
+        counts += np.bincount(subwords(piece, np.array([0, len(piece)]))[0].ravel(), minlength=len(counts))
+    found = np.flatnonzero(counts)
+    return found.astype(np.uint16), (counts[found] / max(counts.sum(), 1)).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -66,33 +77,30 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train(
-    texts: list[str], languages: list[str], size: int = 16, epochs: int = 6, rate: float = 0.5,
-    window: int = 400, error_rate: float = 0.01,
+    texts: list[str], languages: list[str], size: int = 16, epochs: int = 6, rate: float = 0.5, error_rate: float = 0.01,
 ) -> LanguageModel:
-    """Fits the model on pieces of `window` bytes, drawn anew from each text in each epoch. A fifth of the
-    texts is kept aside to find the score below which over `error_rate` of the predictions are wrong."""
+    """Fits the model on whole texts. A fifth of them is kept aside to find the score below which
+    over `error_rate` of the predictions are wrong."""
     names = sorted(set(languages)) or [UNKNOWN]
     rng = np.random.default_rng(0)
     vectors = rng.normal(0, 0.1, (1 << HASH_BITS, size)).astype(np.float32)
     weights, bias = np.zeros((size, len(names)), np.float32), np.zeros(len(names), np.float32)
     goal = np.searchsorted(names, languages)
-    encoded = [np.frombuffer(t.encode(), np.uint8) for t in texts]
     order = rng.permutation(len(texts))
     aside, own = np.split(order, [len(order) // 5])
+    shares = {k: subword_shares(np.frombuffer(texts[k].encode(), np.uint8)) for k in own}
     for epoch in range(epochs if len(names) > 1 else 0):
         step = rate * (1 - epoch / epochs)
         for k in rng.permutation(own):
-            at = rng.integers(0, max(1, len(encoded[k]) - window + 1))
-            piece = encoded[k][at : at + window]
-            grams = subwords(piece, np.array([0, len(piece)]))[0].ravel()
+            grams, share = shares[k]
             if len(grams):
-                mean = vectors[grams].mean(0)
+                mean = share @ vectors[grams]
                 error = softmax(mean @ weights + bias)
                 error[goal[k]] -= 1
                 back = weights @ error
                 weights -= step * np.outer(mean, error)
                 bias -= step * 0.1 * error
-                np.subtract.at(vectors, grams, (step * 10 / len(grams)) * back)
+                vectors[grams] -= np.outer(share, step * 10 * back)
     model = LanguageModel(names, vectors @ weights, bias, 0.0)
     if not len(aside):
         return model

@@ -68,42 +68,52 @@ class ByteNetwork:
         return out
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.02, chunks_a_text: int = 8) -> ByteNetwork:
-    """Fits filters and output together with Adam steps over 32 texts, of each of which
-    up to `chunks_a_text` chunks are drawn anew in each epoch. Only the byte places that gave a
-    chunk's largest responses receive a gradient."""
+def strongest(filters: np.ndarray, raw: np.ndarray, first: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each chunk and filter the byte place of the largest response and the
+    response after tanh. `ends` are those of the chunks' texts."""
+    places, peaks = np.zeros((len(first), FILTERS), np.int64), np.zeros((len(first), FILTERS), np.float32)
+    for a in range(0, len(first), 1024):
+        some = slice(a, a + 1024)
+        # Short chunks repeat their last place, which does not change the largest response.
+        at = np.minimum(first[some, None] + np.arange(CHUNK - WIDTH + 1), ends[some, None] - WIDTH)
+        response = filters[0][raw[at]]
+        for k in range(1, WIDTH):
+            response += filters[k][raw[at + k]]
+        best = response.argmax(1)
+        places[some] = np.take_along_axis(at, best, 1)
+        peaks[some] = np.tanh(np.take_along_axis(response, best[:, None], 1)[:, 0])
+    return places, peaks
+
+
+def train(texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.02) -> ByteNetwork:
+    """Fits filters and output together with Adam steps over all chunks of 32 texts. Only
+    the byte places that gave a chunk's largest responses receive a gradient."""
     rng = np.random.default_rng(0)
     filters = rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32)
     weights, bias = rng.normal(0, 0.5, FILTERS), np.zeros(1)
-    pieces = [np.frombuffer(t.encode(), np.uint8) for t in texts]
-    pieces, y = [p for p in pieces if len(p) >= WIDTH], np.array([l for l, p in zip(labels, pieces) if len(p) >= WIDTH], float)
-    if not pieces:
+    raw, ends = text_buffers(pa.array(texts, pa.string()))
+    first, text_of = chunks(ends)
+    # Texts shorter than a filter have no chunk and teach nothing.
+    long_enough, begin, held_by = np.unique(text_of, return_index=True, return_counts=True)
+    y = np.array(labels, float)[long_enough]
+    if not len(y):
         return ByteNetwork(filters, np.zeros(FILTERS), -30.0)
     balance = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
     parameters = [filters, weights, bias]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
-    starts = [chunks(np.array([0, len(p)]))[0] for p in pieces]
     turn = 0
     for epoch in range(epochs):
-        for part in np.array_split(rng.permutation(len(pieces)), -(-len(pieces) // 32)):
-            drawn = [rng.choice(starts[k], min(len(starts[k]), chunks_a_text), replace=False) for k in part]
-            cut = [pieces[k][a : a + CHUNK] for k, own in zip(part, drawn) for a in own]
-            of = np.repeat(np.arange(len(part)), [len(own) for own in drawn])
-            held = np.bincount(of)
-            # Short chunks repeat their last place, which does not change the largest response.
-            at = np.minimum(np.arange(CHUNK - WIDTH + 1), np.array([len(c) for c in cut])[:, None] - WIDTH)
-            raw, base = np.concatenate(cut), np.cumsum([0, *(len(c) for c in cut[:-1])])
-            at = at + base[:, None]
-            response = sum(filters[k][raw[at + k]] for k in range(WIDTH))
-            best = response.argmax(1)
-            peak = np.tanh(np.take_along_axis(response, best[:, None], 1)[:, 0])
+        for part in np.array_split(rng.permutation(len(y)), -(-len(y) // 32)):
+            held = held_by[part]
+            of = np.repeat(np.arange(len(part)), held)
+            chosen = np.concatenate([np.arange(begin[k], begin[k] + held_by[k]) for k in part])
+            where, peak = strongest(filters, raw, first[chosen], ends[text_of[chosen] + 1])
             mean = np.zeros((len(part), FILTERS))
             np.add.at(mean, of, peak)
             mean /= held[:, None]
             error = (1 / (1 + np.exp(-np.clip(mean @ weights + bias[0], -30, 30))) - y[part]) * balance[part] / len(part)
             back = (error / held)[of, None] * weights * (1 - peak**2)
             gradient = np.zeros_like(filters)
-            where = np.take_along_axis(at, best, 1)
             for k in range(WIDTH):
                 np.add.at(gradient[k], (raw[where + k], np.arange(FILTERS)), back)
             turn += 1
