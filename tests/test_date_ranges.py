@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from clicklens.operators import pages
 from clicklens.operators.date_ranges import in_part, makes_part, session_parts
 from clicklens.plans.inputs import ShopData
 from clicklens.plans.reports import part_profiles
@@ -45,3 +46,19 @@ def test_profiles_do_not_grow_with_the_date_ranges(spark, small_dir):
     data = ShopData(spark, small_dir)
     profiles = part_profiles(data)
     assert data.profiles().count() <= profiles.count() < 1.5 * data.profiles().count()
+
+
+def test_page_steps_are_not_counted_anew_for_each_date_range(spark, small_dir, monkeypatch):
+    # Made-up tasks with a hundred date ranges.
+    first = dt.date(2025, 3, 1)
+    tasks = [(k, first + dt.timedelta(k % 10), first + dt.timedelta(12 + k // 10), [1, 2]) for k in range(100)]
+    actions, counted, page_steps = ShopData(spark, small_dir).actions(), [], pages.page_steps
+
+    def counting(rows, *args):
+        counted.append(rows.count())
+        return page_steps(rows, *args)
+
+    monkeypatch.setattr(pages, "page_steps", counting)
+    schema = "task_id bigint, start_date date, end_date date, target_page_flow array<bigint>"
+    assert pages.page_conversion_by_task(actions, spark.createDataFrame(tasks, schema)).count() == 100
+    assert sum(counted) < 3 * actions.count()
