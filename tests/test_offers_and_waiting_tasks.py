@@ -81,6 +81,20 @@ def test_recommendations_equal_a_comparison_of_all_users(spark, monkeypatch, sli
     assert all((r.product_name == "tea") == (r.product_id == 1) for r in rows)
 
 
+def test_large_baskets_and_ranges_of_products_change_no_recommendation(spark, monkeypatch):
+    # Made-up purchases: some baskets count as large, and the pairs of products are cut into several ranges.
+    monkeypatch.setattr(recommendations, "LARGE_BASKET", 4)
+    monkeypatch.setattr(recommendations, "PAIRS_AT_ONCE", 100)
+    rng = random.Random(4)
+    bought = {u: {rng.randrange(25) for _ in range(rng.choice([1, 2, 3, 9]))} for u in range(50)} | {90: {3, 4, 5, 6, 7}, 91: {3, 4, 5, 6, 7}}
+    log = [
+        {"session_id": "s", "user_id": u, "action_time": "2025-03-01 00:00:00", "pay_product_ids": ",".join(map(str, products))}
+        for u, products in bought.items()
+    ]
+    rows = recommendations.product_recommendations(normalize_actions(b.actions(spark, log)), _products(spark, {1: "tea"}), k=5).collect()
+    assert {(r.user_id, r.rank, r.product_id, r.strength, r.score) for r in rows} == _best_by_comparing_users(bought, 5)
+
+
 def test_forecast_tells_payers_apart_and_its_model_is_stored(spark, data_root, scratch):
     root = f"{scratch}/forecast"
     rows = jobs.purchase_forecast_job(spark, f"{data_root}/sf0.1", AS_OF, out_root=root).collect()
