@@ -52,21 +52,29 @@ def keyword_corrections(keywords: DataFrame) -> DataFrame:
     edited. The correction has more searches. The nearest is taken, of equally near ones the most frequent, then
     the first in the order of bytes. Keywords without correction are left out."""
     word, length = F.col("keyword"), F.length("keyword")
-    keywords = materialize(keywords.select("keyword", "searches"))
-    wrong = keywords.where(length >= LETTERS_AN_EDIT)
-    short = wrong.where(length <= SHORT).select("keyword", "searches", F.explode(_deletions(word)).alias("shared"))
-    near_short = keywords.where(length <= SHORT + MOST_EDITS).select(word.alias("correction"), F.col("searches").alias("correction_searches"), F.explode(_deletions(word)).alias("shared"))
+    # Keywords can run to thousands of letters, so what they share is joined by numbers that stand for them.
+    keywords = materialize(keywords.select(F.monotonically_increasing_id().alias("id"), "keyword", "searches"))
+    # They come from one small file, but what each shares takes long to find, so it is dealt over all tasks.
+    dealt = keywords.repartition(int(keywords.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    wrong = dealt.where(length >= LETTERS_AN_EDIT)
+    short = wrong.where(length <= SHORT).select("id", "searches", F.explode(_deletions(word)).alias("shared"))
+    other = [F.col("id").alias("correction_id"), F.col("searches").alias("correction_searches")]
+    near_short = dealt.where(length <= SHORT + MOST_EDITS).select(*other, F.explode(_deletions(word)).alias("shared"))
     parts = F.transform(_numbers(0, MOST_EDITS), lambda k: _part(word, length, k, F.lit(0)))
-    long = wrong.where(length > SHORT).select("keyword", "searches", F.explode(parts).alias("shared"))
+    long = wrong.where(length > SHORT).select("id", "searches", F.explode(parts).alias("shared"))
     places = F.flatten(F.transform(_numbers(-MOST_EDITS, MOST_EDITS), lambda more: F.flatten(
         F.transform(_numbers(0, MOST_EDITS), lambda k: F.transform(_numbers(-MOST_EDITS, MOST_EDITS), lambda shift: _part(word, length + more, k, shift)))
     )))
-    near_long = keywords.where(length > SHORT - MOST_EDITS).select(
-        word.alias("correction"), F.col("searches").alias("correction_searches"), F.explode(F.array_distinct(places)).alias("shared")
-    )
-    both = ["keyword", "searches", "correction", "correction_searches"]
-    more = F.col("correction_searches") > F.col("searches")
-    pairs = short.join(near_short, "shared").where(more).select(both).unionAll(long.join(near_long, "shared").where(more).select(both)).distinct()
+    near_long = dealt.where(length > SHORT - MOST_EDITS).select(*other, F.explode(F.array_distinct(places)).alias("shared"))
+
+    def sharing(left: DataFrame, right: DataFrame) -> DataFrame:
+        # Spark judges by the file of keywords, which is small, and would broadcast the many parts of all of them.
+        pairs = left.hint("merge").join(right.hint("merge"), "shared")
+        return pairs.where(F.col("correction_searches") > F.col("searches")).select("id", "correction_id")
+
+    pairs = sharing(short, near_short).unionAll(sharing(long, near_long)).distinct()
+    corrections = keywords.select(F.col("id").alias("correction_id"), word.alias("correction"), F.col("searches").alias("correction_searches"))
+    pairs = pairs.join(keywords, "id").join(corrections, "correction_id")
     edits = F.levenshtein("keyword", "correction", MOST_EDITS)
     judged = pairs.withColumn("distance", edits).where(F.col("distance").between(1, F.floor(length / LETTERS_AN_EDIT)))
     best = F.min(F.struct("distance", (-F.col("correction_searches")).alias("fewer"), "correction")).alias("best")

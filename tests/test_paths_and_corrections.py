@@ -111,3 +111,12 @@ def test_keywords_are_those_of_the_report(spark, small_dir):
     assert normalize(keyword_searches(actions).collect()) == normalize(report)
     found = queries.keyword_corrections(spark, small_dir).collect()
     assert normalize(found) == normalize(_corrections({r.keyword: r.searches for r in report}))
+
+
+def test_parts_of_keywords_are_not_broadcast(spark):
+    # Made-up keywords of hundreds of letters, each misspelled once.
+    rows = [(f"{k} " + "lamp shade " * 60 + end, n) for k in range(20) for end, n in (("red", 5), ("rad", 1))]
+    found = keyword_corrections(spark.createDataFrame(rows, "keyword string, searches bigint"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [shared" in plan and "BroadcastHashJoin [shared" not in plan
+    assert {(r.keyword[-3:], r.correction[-3:], r.distance) for r in found.collect()} == {("rad", "red", 1)}
