@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.config import prepare_session
+from clicklens.config import materialize, prepare_session
 from clicklens.schemas import AD_CLICK_LOG
 from clicklens.sources.tables import read_table
 
@@ -146,15 +146,22 @@ def unique_users_per_ad(clicks: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
+#: Counts that one task of the cube multiplies, about.
+CUBE_ROWS = 50_000
+
+
 def click_cube(clicks: DataFrame) -> DataFrame:
     """Clicks and distinct users for every combination of day, province, city and
     ad, with all subtotals; null stands for all values of a column.
 
     Clicks are first counted per combination and user, so that the sixteen
-    groupings multiply these counts and not the clicks."""
+    groupings multiply these counts and not the clicks. Each count becomes sixteen
+    rows in the memory of its task, so a task gets a bounded number of them."""
     keys = ["day", "province", "city", "ad_id"]
     counts = clicks.groupBy(F.to_date("event_time").alias("day"), *keys[1:], "user_id").agg(F.count("*").alias("clicks"))
-    cube = counts.cube(*keys).agg(F.sum("clicks").alias("clicks"), F.count_distinct("user_id").alias("users"))
+    counts = materialize(counts)
+    dealt = counts.repartition(1 + counts.count() // CUBE_ROWS, *keys, "user_id")
+    cube = dealt.cube(*keys).agg(F.sum("clicks").alias("clicks"), F.count_distinct("user_id").alias("users"))
     # The grand total of an empty log is a row without clicks.
     return cube.where("clicks > 0")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 import math
 import random
 from collections import defaultdict
@@ -193,3 +194,10 @@ def test_click_cube_equals_a_count_per_grouping(spark, request, folder):
     cube = queries.click_volume_cube(spark, data_dir)
     assert normalize(cube.collect()) == normalize(expected)
     assert ad_clicks.click_cube(ad_clicks.distinct_clicks(ad_clicks.click_log(spark, data_dir)).limit(0)).count() == 0
+
+
+def test_more_clicks_give_the_cube_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ad_clicks, "CUBE_ROWS", 100)
+    clicks = ad_clicks.distinct_clicks(ad_clicks.click_log(spark, small_dir))
+    plan = ad_clicks.click_cube(clicks)._jdf.queryExecution().optimizedPlan().toString()
+    assert int(re.search(r"RepartitionByExpression \[.*\], (\d+)", plan)[1]) > clicks.count() / 200
