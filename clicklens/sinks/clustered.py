@@ -9,8 +9,11 @@ a look-up reads it and opens only the files that can hold the id.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.schemas import TYPED_ACTIONS
@@ -18,11 +21,32 @@ from clicklens.schemas import TYPED_ACTIONS
 ID_COLUMNS = ("session_id", "user_id")
 
 
+def _bounds(rows: DataFrame, key: Column, key_type: str, columns: tuple[str, ...]) -> DataFrame:
+    """(key, min_<column>, max_<column>, ...): the smallest and largest value of each of ``columns`` for each ``key``.
+
+    To find the smallest text of each group, Spark sorts all rows of a task, which takes memory in proportion to
+    them. So each batch of rows is first cut down to its own smallest and largest values."""
+    names = ["key", *[f"{f}_{c}" for c in columns for f in ("min", "max")]]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key in batch.column(0).unique():
+                own = batch.filter(pc.equal(batch.column(0), key))
+                ends = [pc.min_max(column) for column in own.columns[1:]]
+                values = [key, *[pair[f] for pair in ends for f in ("min", "max")]]
+                yield pa.RecordBatch.from_arrays([pa.array([v.as_py()], v.type) for v in values], names)
+
+    types = dict(rows.select(*columns).dtypes)
+    schema = ", ".join([f"key {key_type}", *[f"{f}_{c} {types[c]}" for c in columns for f in ("min", "max")]])
+    found = rows.select(key.alias("key"), *columns).mapInArrow(summarise, schema)
+    return found.groupBy("key").agg(*[(F.min if name.startswith("min_") else F.max)(name).alias(name) for name in names[1:]])
+
+
 def _range_starts(actions: DataFrame, ranges: int) -> list[str]:
     """The smallest session id of each of about equal ranges, but for the first."""
     ids = actions.select("session_id").distinct().repartitionByRange(ranges, "session_id")
-    starts = ids.groupBy(F.spark_partition_id().alias("range")).agg(F.min("session_id").alias("start")).collect()
-    return sorted(r.start for r in starts)[1:]
+    starts = _bounds(ids, F.spark_partition_id(), "int", ("session_id",)).collect()
+    return sorted(r.min_session_id for r in starts)[1:]
 
 
 def write_clustered(actions: DataFrame, path: str, files: int = 100) -> DataFrame:
@@ -36,8 +60,7 @@ def write_clustered(actions: DataFrame, path: str, files: int = 100) -> DataFram
     staged = staged.repartitionByRange(files, "_range", "user_id", "session_id", "_row").drop("_range", "_row")
     staged.write.mode("overwrite").parquet(f"{path}/data")
     stored = spark.read.schema(actions.schema).parquet(f"{path}/data")
-    bounds = [f(c).alias(f"{name}_{c}") for c in ID_COLUMNS for name, f in (("min", F.min), ("max", F.max))]
-    index = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(*bounds)
+    index = _bounds(stored, F.col("_metadata.file_path"), "string", ID_COLUMNS).withColumnRenamed("key", "file")
     index.coalesce(1).write.mode("overwrite").parquet(f"{path}/index")
     return stored
 

@@ -7,11 +7,12 @@ from collections import Counter
 import builders as b
 import pytest
 from compare import normalize
+from pyspark.sql import functions as F
 
 from clicklens.operators.actions import normalize_actions
 from clicklens.plans import jobs
 from clicklens.plans.inputs import ShopData
-from clicklens.sinks.clustered import files_holding, look_up, write_clustered
+from clicklens.sinks.clustered import _bounds, files_holding, look_up, write_clustered
 
 
 def _rows(df):
@@ -47,3 +48,10 @@ def test_small_logs_have_a_file_for_each_row(spark, scratch, rows):
     assert spark.read.parquet(f"{scratch}/clustered-{rows}/index").count() >= min(rows, 64)
 
 
+def test_rows_are_not_sorted_to_find_the_ends_of_a_file(spark):
+    rows = spark.range(30_000).selectExpr("id % 3 AS file", "concat('s', id) AS session_id", "id AS user_id")
+    found = _bounds(rows, F.col("file"), "bigint", ("session_id", "user_id"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.index("MapInArrow") :]
+    ends = rows.groupBy("file").agg(F.min("session_id"), F.max("session_id"), F.min("user_id"), F.max("user_id"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, ends.collect()))
