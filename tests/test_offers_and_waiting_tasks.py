@@ -14,11 +14,12 @@ from pyspark.ml.classification import LogisticRegressionModel
 from clicklens.operators import forecast, recommendations
 from clicklens.operators.actions import normalize_actions
 from clicklens.operators.shoppers import product_funnel
-from clicklens.plans import jobs
+from clicklens.plans import inputs, jobs
 from clicklens.plans.inputs import ShopData
 from clicklens.plans.waiting import TASK_JOBS, TASK_RUNS, waiting_tasks_job
 from clicklens.schemas import PRODUCTS
-from clicklens.sinks.tables import table_location
+from clicklens.sinks.tables import replace_task_rows, table_location
+from clicklens.sources.tables import read_typed_actions
 
 AS_OF = dt.datetime(2025, 3, 24, tzinfo=dt.timezone.utc)
 
@@ -155,6 +156,22 @@ def test_waiting_tasks_store_what_their_jobs_store_alone(spark, small_dir, scrat
     assert {r.task_id for r in reasons} == {4, 5, 6, 7}
 
 
+def test_the_log_is_not_read_again_for_each_task(spark, small_dir, scratch, monkeypatch):
+    # Made-up tasks. The last one has rows from an earlier run, but its dates have no actions any more.
+    tasks = [{"task_id": k, "task_status": "created", "task_type": "category", "task_param": f"{{'startAge':['{k}'],'endAge':['90']}}"} for k in range(1, 12)]
+    tasks.append({"task_id": 12, "task_status": "created", "task_type": "category", "task_param": "{'startDate':['2031-01-01']}"})
+    log, users = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("user_visit_action", "user_info"))
+    folder = b.write_tables(spark, f"{scratch}/many-tasks", user_visit_action=log, user_info=users, analysis_task=b.tasks(spark, tasks))
+    root = f"{folder}-out"
+    replace_task_rows(spark.sql("SELECT 1 AS rank, 2L AS category_id, 3L AS click_count, 4L AS order_count, 5L AS pay_count"), root, jobs.TOP_CATEGORY, 12)
+    reads = []
+    monkeypatch.setattr(inputs, "read_typed_actions", lambda *args: reads.append(args) or read_typed_actions(*args))
+    runs = {r.task_id: (r.outcome, r.result_rows) for r in waiting_tasks_job(spark, folder, root).collect()}
+    assert runs == dict.fromkeys(range(1, 12), ("finished", 10)) | {12: ("finished", 0)}
+    assert len(reads) < 5
+    assert {r.task_id for r in spark.read.parquet(table_location(root, jobs.TOP_CATEGORY)).collect()} == set(range(1, 12))
+
+
 def test_other_errors_stop_the_run(spark, small_dir, monkeypatch, scratch):
     def full_disk(*args, **kwargs):
         raise OSError("no space left")
