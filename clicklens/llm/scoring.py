@@ -8,9 +8,9 @@ of several contexts: each of the last three words, and the last two together. Th
 codes in hashed contexts, gathered from all training texts.
 
 **Mixing.** Predictions are added up in the logistic domain with weights that a gate (which bit it is, how
-many words came before) selects. The weights are learned online, one small step after the
-other, from words whose own counts are taken out. A last table corrects the result where it was
-too sure or not sure enough.
+many words came before) selects. The weights are learned online from all training words, each with
+its own counts taken out: every task goes over its texts once, a few thousand words at a time, and what the tasks
+found is added up. A last table corrects the result where it was too sure or not sure enough.
 
 Word counts grow with the vocabulary and are joined, not broadcast, but for
 the most frequent words, whose number is bounded. So no key of the join is frequent. The number of
@@ -44,6 +44,10 @@ SMOOTHING = 0.1
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _CORRECTED = np.linspace(-8, 8, 33)
+#: Weights before anything is learned.
+_START = np.array([1.0] + [0.5] * CONTEXTS)
+#: Words for one step of learning: few enough to stay in a core's cache.
+STEP_WORDS = 8192
 
 
 def held_out(doc_id: Column) -> Column:
@@ -141,28 +145,6 @@ def count_codes(docs: DataFrame, bits: int) -> np.ndarray:
     return out.reshape(CONTEXTS, 1 << bits, CODES)
 
 
-def draw_words(docs: DataFrame, bits: int, number: int, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts, codes and places of about `number` of the `total` words of `docs`, drawn by a hash
-    of the word and its surroundings."""
-    below = np.uint64(min(1.0, number / max(total, 1)) * (2**64 - 2048))
-
-    def draw(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [np.zeros(0, np.int64)]
-        for _, words, begins in tokens(batch.column(0)):
-            rows, place = contexts(words, begins, bits)
-            packed = codes(words) << 2 | place
-            for row in rows:
-                packed = packed << bits | row
-            lot = mix(mix(words + np.arange(len(words), dtype=np.uint64)) + np.uint64(len(words)))
-            found.append(packed[lot <= below])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["packed"])
-
-    packed = np.sort(map_batches(docs.select("text"), draw, "packed long").toArrow().column(0).to_numpy())
-    rows = [packed >> bits * k & (1 << bits) - 1 for k in reversed(range(CONTEXTS))]
-    packed = packed >> bits * CONTEXTS
-    return np.stack(rows), packed >> 2, packed & 3
-
-
 def nodes(counts: np.ndarray) -> np.ndarray:
     """Sums over the codes below each node of the binary tree of codes: node 1 is the root, the
     children of k are 2k and 2k + 1, and the last half are the codes themselves."""
@@ -206,47 +188,122 @@ class BitMixer:
         return total / -np.log(10)
 
 
-def fit_mixer(counts: np.ndarray, sample: tuple[np.ndarray, np.ndarray, np.ndarray], bits: int, seed: int = 0) -> BitMixer:
-    """Learns weights and corrections from sampled words, each as if it were not in the counts."""
-    trees, rng = nodes(counts), np.random.default_rng(seed)
+class WeightLearner:
+    """Gathers from words what the weights and corrections of a :class:`BitMixer` follow from.
+
+    For each level and place the log likelihood of the weights is a sum over words. It is kept as a parabola: each
+    step adds that of its words, taken at the weights which all earlier steps lead to. Parabolas of
+    different words add up, and so do the corrections' counts, wherever the words were read."""
+
+    def __init__(self, plain: np.ndarray, left_out: np.ndarray):
+        self.plain, self.left_out = plain, left_out
+        self.curve = np.zeros((CODE_BITS, PLACES, CONTEXTS + 1, CONTEXTS + 1))
+        self.pull = np.zeros((CODE_BITS, PLACES, CONTEXTS + 1))
+        #: Words, ones among the predicted bits and the sum of their probabilities, by the predicted log odds.
+        self.seen = np.zeros((3, CODE_BITS, len(_CORRECTED)))
+
+    def sums(self) -> list[np.ndarray]:
+        return [self.curve, self.pull, self.seen]
+
+    def add(self, rows: np.ndarray, code: np.ndarray, place: np.ndarray) -> None:
+        """Learns from words given by their contexts, codes and places."""
+        for p in range(PLACES):
+            own = np.flatnonzero(place == p)
+            for at in range(0, len(own), STEP_WORDS):
+                part = own[at : at + STEP_WORDS]
+                self._step([row[part] * (2 * CODES) for row in rows], code[part], p)
+
+    def _step(self, rows: list[np.ndarray], code: np.ndarray, p: int) -> None:
+        x = np.empty((CONTEXTS + 1, len(code)), np.float32)
+        for level in range(CODE_BITS):
+            child = 2 << level | code >> CODE_BITS - 1 - level
+            bit = (child & 1).astype(np.float32)
+            x[0] = self.plain[child >> 1]
+            for k, row in enumerate(rows):
+                x[k + 1] = self.left_out[k].take(row + child)
+            curve, pull = self.curve[level, p], self.pull[level, p]
+            # The first words are gone over several times, until their own weights have settled.
+            weights = _best_weights(curve, pull)
+            for _ in range(0 if curve.any() else 4):
+                weights = _best_weights(*_parabola(x, bit, weights)[2:])
+            odds, chance, more_curve, more_pull = _parabola(x, bit, weights)
+            curve += more_curve
+            pull += more_pull
+            spot = np.rint(np.clip(odds, -8, 8) * 2 + 16).astype(np.int64)
+            for total, amount in zip(self.seen, (None, bit, chance)):
+                total[level] += np.bincount(spot, amount, len(_CORRECTED))
+
+
+def _parabola(x: np.ndarray, bit: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Predicted log odds and chances of the bits, and the parabola that touches their log likelihood at ``weights``."""
+    odds = weights.astype(np.float32) @ x
+    chance = 1 / (1 + np.exp(-odds))
+    curve = ((x * (chance * (1 - chance))) @ x.T).astype(np.float64)
+    return odds, chance, curve, curve @ weights + x @ (bit - chance)
+
+
+def _best_weights(curve: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Where the parabolas have their top; without many words it stays near the start."""
+    return np.linalg.solve(curve + np.eye(CONTEXTS + 1), (pull + _START)[..., None])[..., 0]
+
+
+def learn_words(docs: DataFrame, learner: WeightLearner, bits: int) -> WeightLearner:
+    """``learner`` after all words of ``docs``: each task learns from its own texts, and the sums are added up."""
+    names = ["at", "amount"]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = WeightLearner(learner.plain, learner.left_out)
+        for batch in batches:
+            for _, words, begins in tokens(batch.column(0)):
+                rows, place = contexts(words, begins, bits)
+                own.add(rows, codes(words), place)
+        amounts = np.concatenate([total.ravel() for total in own.sums()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(amounts), dtype=np.int32)), pa.array(amounts)], names)
+
+    found = docs.select("text").mapInArrow(learn, "at int, amount double").groupBy("at").agg(F.sum("amount").alias("amount")).toArrow()
+    amounts = np.zeros(sum(total.size for total in learner.sums()))
+    amounts[found.column("at").to_numpy()] = found.column("amount").to_numpy()
+    for total in learner.sums():
+        total += amounts[: total.size].reshape(total.shape)
+        amounts = amounts[total.size :]
+    return learner
+
+
+def fit_mixer(counts: np.ndarray, words: DataFrame | tuple[np.ndarray, np.ndarray, np.ndarray], bits: int) -> BitMixer:
+    """Learns weights and corrections from all ``words``, each as if it were not in the counts. They are
+    those of a frame's texts, or given by their contexts, codes and places."""
+    trees = nodes(counts)
     whole = trees[0].sum(0)
     inner = np.arange(1, CODES)
     chance = np.full(CODES, 0.5, np.float32)
     chance[1:] = (whole[2 * inner + 1] + 0.5) / (whole[inner] + 1)
     plain = np.log(chance / (1 - chance)).astype(np.float32)
     added = np.zeros((CONTEXTS, 1 << bits, CODES), np.float16)
+    # What a context adds for a word that goes on to each node, without that word.
+    left_out = np.zeros((CONTEXTS, 1 << bits, 2 * CODES), np.float16)
     for k, tree in enumerate(trees):
-        added[k, :, 1:] = evidence(tree[:, 2::2], tree[:, 3::2], chance[1:])
-    order = rng.permutation(sample[0].shape[1])
-    rows, code, place = sample[0][:, order], sample[1][order], sample[2][order]
-    weights = np.zeros((CODE_BITS, PLACES, CONTEXTS + 1), np.float32)
-    weights[:] = [1.0] + [0.5] * CONTEXTS
-    corrections = np.zeros((CODE_BITS, len(_CORRECTED)), np.float32)
-    for level in range(CODE_BITS):
-        node, bit = 1 << level | code >> CODE_BITS - level, code >> CODE_BITS - 1 - level & 1
-        inputs = [plain[node]]
-        for tree, row in zip(trees, rows):
-            zeros, ones = tree[row, 2 * node] - (bit == 0), tree[row, 2 * node + 1] - bit
-            inputs.append(evidence(np.maximum(zeros, 0), np.maximum(ones, 0), chance[node]))
-        x = np.stack(inputs, 1)
-        odds = np.zeros(len(x))
-        for at in range(0, len(x), 64):  # online: each step starts from the weights that the last one left
-            part, own = x[at : at + 64], place[at : at + 64]
-            odds[at : at + 64] = (part * weights[level, own]).sum(1)
-            error = bit[at : at + 64] - 1 / (1 + np.exp(-odds[at : at + 64]))
-            np.add.at(weights[level], own, (1 / (64 + at / 64)) * error[:, None] * part)
-        spot = np.rint(np.clip(odds, -8, 8) * 2 + 16).astype(np.int64)
-        expected, seen = 1 / (1 + np.exp(-odds)), [np.bincount(spot, w, len(_CORRECTED)) for w in (bit, 1 - bit)]
-        hoped = [np.bincount(spot, w, len(_CORRECTED)) for w in (expected, 1 - expected)]
-        corrections[level] = np.log((seen[0] + 50 * _odds(1)) / (hoped[0] + 50 * _odds(1))) - np.log((seen[1] + 50 * _odds(-1)) / (hoped[1] + 50 * _odds(-1)))
-    return BitMixer(bits, plain, added.reshape(CONTEXTS, -1), weights, corrections)
+        zeros, ones = tree[:, 2::2], tree[:, 3::2]
+        added[k, :, 1:] = evidence(zeros, ones, chance[1:])
+        left_out[k, :, 2::2] = evidence(np.maximum(zeros - 1, 0), ones, chance[1:])
+        left_out[k, :, 3::2] = evidence(zeros, np.maximum(ones - 1, 0), chance[1:])
+    del trees
+    learner = WeightLearner(plain, left_out.reshape(CONTEXTS, -1))
+    if isinstance(words, DataFrame):
+        learn_words(words, learner, bits)
+    else:
+        learner.add(*words)
+    number, ones, hoped = learner.seen
+    up, down = 50 * _odds(1), 50 * _odds(-1)
+    corrections = np.log((ones + up) / (hoped + up)) - np.log((number - ones + down) / (number - hoped + down))
+    weights = _best_weights(learner.curve, learner.pull)
+    return BitMixer(bits, plain, added.reshape(CONTEXTS, -1), weights.astype(np.float32), corrections.astype(np.float32))
 
 
 def _odds(sign: int) -> np.ndarray:
     return 1 / (1 + np.exp(-sign * _CORRECTED))
 
 
-def score_texts(docs: DataFrame, sample_words: int = 200_000, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Learns from the rows of docs (doc_id, text) that are not held out, and scores all.
 
     Words are lower-cased (A-Z) runs of characters other than white space; an end follows each text
@@ -261,7 +318,7 @@ def score_texts(docs: DataFrame, sample_words: int = 200_000, frequent_words: in
     counts = materialize(count_words(docs))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("words")).first()
     bits = int(np.clip(round(np.log2(size.n + 1) / 2), 2, MOST_CONTEXT_BITS))
-    mixer = fit_mixer(count_codes(training, bits), draw_words(training, bits, sample_words, size.n), bits)
+    mixer = fit_mixer(count_codes(training, bits), training, bits)
     # The words of a code share its probability by their smoothed counts.
     shares = np.full(CODES, SMOOTHING)
     code = F.shiftrightunsigned("word", 64 - CODE_BITS).alias("code")
